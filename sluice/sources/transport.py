@@ -130,7 +130,9 @@ class FileTransport:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         if self.record_log_glob is not None:
             df = reader.option("pathGlobFilter", self.record_log_glob).load(self.root)
-            return df.where(F.col("topic").isin(topics))
+            return df if topics is None else df.where(F.col("topic").isin(topics))
+        if topics is None:
+            raise ValueError("a topic-folder transport needs the topics to read")
         frames = [reader.option("recursiveFileLookup", "true").load(self.topic_path(t))
                   .where(F.col("topic") == t) for t in topics]
         out = frames[0]
@@ -149,8 +151,9 @@ class FileTransport:
 
         ``"latest"`` is each partition's end offset when the query first
         starts; it is saved beside ``checkpoint`` so a restart keeps it.
+        ``topics=None`` reads every topic of a record log.
         """
-        topics = _as_list(topics)
+        topics = None if topics is None else _as_list(topics)
         transport = self
         if max_files_per_trigger is not None:
             transport = FileTransport(self.root, self.record_log_glob, max_files_per_trigger)
@@ -162,7 +165,7 @@ class FileTransport:
         return df.where(transport._start_condition(spark, topics, starting, checkpoint))
 
     def batch(self, spark: SparkSession, topics, starting="earliest") -> DataFrame:
-        topics = _as_list(topics)
+        topics = None if topics is None else _as_list(topics)
         df = self._read(spark.read, topics, streaming=False)
         if starting == "earliest":
             return df
