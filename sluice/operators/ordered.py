@@ -40,17 +40,19 @@ def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n
     ``by`` form their own group.
     """
     b = _buckets(df, by, order, buckets)
-    summary = b.groupBy("_bucket", *by).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*by).orderBy("_bucket")
+    keys = [f"_key{i}" for i in range(len(by))]
+    summary = b.groupBy(F.col("_bucket").alias("_sbucket"), *[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy("_sbucket")
     summary = summary.withColumn(
         "_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     if group_size:
-        summary = summary.withColumn(group_size, F.sum("_n").over(Window.partitionBy(*by)))
-    cond = [b["_bucket"] == summary["_bucket"]] + [b[c].eqNullSafe(summary[c]) for c in by]
-    extra = [summary[group_size]] if group_size else []
+        summary = summary.withColumn(group_size, F.sum("_n").over(Window.partitionBy(*keys)))
+    cond = [F.col("_bucket") == F.col("_sbucket")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
+    extra = [F.col(group_size)] if group_size else []
     joined = b.join(summary, cond, "inner").select(
-        *[b[c] for c in df.columns],
-        (b["_row"] - summary["_first"] + 1 + summary["_before"]).alias(name),
+        *[F.col(c) for c in df.columns],
+        (F.col("_row") - F.col("_first") + 1 + F.col("_before")).alias(name),
         *extra,
     )
     return joined
@@ -70,15 +72,16 @@ def previous_values(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
         *[F.lag(c).over(local).alias(f"_lag_{c}") for c in cols],
         (F.row_number().over(local) == 1).alias("_first_in_bucket"),
     )
-    last = b.groupBy("_bucket", *by).agg(
+    keys = [f"_key{i}" for i in range(len(by))]
+    last = b.groupBy(F.col("_bucket").alias("_sbucket"), *[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_row")).alias("_last"))
-    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy("_bucket")))
-    cond = [with_lag["_bucket"] == carry["_bucket"]] + [with_lag[c].eqNullSafe(carry[c]) for c in by]
+    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_sbucket")))
+    cond = [F.col("_bucket") == F.col("_sbucket")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
     joined = with_lag.join(carry, cond, "inner")
-    out = [with_lag[c] for c in df.columns]
+    out = [F.col(c) for c in df.columns]
     for c in cols:
-        out.append(F.when(with_lag["_first_in_bucket"], carry["_carry"][c])
-                   .otherwise(with_lag[f"_lag_{c}"]).alias(f"{prefix}{c}"))
-    out.append(F.when(with_lag["_first_in_bucket"], carry["_carry"].isNotNull())
+        out.append(F.when(F.col("_first_in_bucket"), F.col("_carry")[c])
+                   .otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}"))
+    out.append(F.when(F.col("_first_in_bucket"), F.col("_carry").isNotNull())
                .otherwise(F.lit(True)).alias("has_prev"))
     return joined.select(*out)
