@@ -34,23 +34,36 @@ def _shl(u: Column, bits: int) -> Column:
     return _u32(F.shiftleft(u, bits))
 
 
+def _step(h: Column, fn) -> Column:
+    """Apply ``fn`` to ``h`` through a lambda variable, so the expression of
+    ``h`` is not copied into every use inside ``fn``."""
+    return F.element_at(F.transform(F.array(h), fn), 1)
+
+
+def _mix(h: Column) -> Column:
+    """The final mixing steps and absolute value, from an unsigned 32-bit long."""
+    h = _step(h, lambda v: _u32(v + _shl(v, 13)))
+    h = _step(h, lambda v: v.bitwiseXOR(_shr_signed(v, 7)))
+    h = _step(h, lambda v: _u32(v + _shl(v, 3)))
+    h = _step(h, lambda v: v.bitwiseXOR(_shr_signed(v, 17)))
+    h = _step(h, lambda v: _u32(v + _shl(v, 5)))
+    h = _step(h, _signed)
+    return _step(h, lambda v: F.when(v == F.lit(-(1 << 31)), v).otherwise(F.abs(v))).cast("int")
+
+
 def ring_hash(s: Column) -> Column:
-    """The ring hash of a string column as INT (null for null)."""
+    """The ring hash of a string column as INT (null for null).
+
+    The per-character loop is one ``aggregate``; the mixing runs in its
+    finish step on the lambda variable, so the loop is evaluated once.
+    """
     units = F.hex(F.encode(s, "UTF-16BE"))
-    n = F.length(units) / 4
-    codes = F.transform(F.sequence(F.lit(0), (n - 1).cast("int")),
+    n = (F.length(units) / 4).cast("int")
+    codes = F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
                         lambda i: F.conv(units.substr(i * 4 + 1, F.lit(4)), 16, 10).cast("long"))
-    fnv = F.aggregate(
-        F.when(n > 0, codes).otherwise(F.array().cast("array<long>")),
+    return F.aggregate(
+        F.slice(codes, 1, n),
         F.lit(FNV_OFFSET).cast("long"),
         lambda h, c: _u32(_u32(h.bitwiseXOR(c)) * F.lit(FNV_PRIME)),
+        _mix,
     )
-    h = fnv
-    h = _u32(h + _shl(h, 13))
-    h = h.bitwiseXOR(_shr_signed(h, 7))
-    h = _u32(h + _shl(h, 3))
-    h = h.bitwiseXOR(_shr_signed(h, 17))
-    h = _u32(h + _shl(h, 5))
-    signed = _signed(h)
-    out = F.when(signed < 0, F.when(signed == F.lit(-(1 << 31)), signed).otherwise(-signed)).otherwise(signed)
-    return F.when(s.isNotNull(), out.cast("int"))

@@ -87,8 +87,9 @@ class KeyedStore:
                 (out.write.format("parquet").partitionBy("bucket").option("path", self.path)
                  .saveAsTable(self.table))
             else:
-                (out.select(*self.spark.table(self.table).columns).write
-                 .option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
+                # Replace only the touched buckets.
+                spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+                out.select(*self.spark.table(self.table).columns).write.insertInto(self.table, overwrite=True)
         else:
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.path))

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import shared_root
+
 
 def _order_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -27,9 +29,14 @@ def _order_cols(order: Sequence[Column | str]) -> list[Column]:
 def _buckets(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], buckets: int | None) -> DataFrame:
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*[F.col(c) for c in by], *_order_cols(order)]
-    return (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-            .withColumn("_bucket", F.spark_partition_id())
-            .withColumn("_row", F.monotonically_increasing_id()))
+    b = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+         .withColumn("_bucket", F.spark_partition_id())
+         .withColumn("_row", F.monotonically_increasing_id()))
+    # Range bounds come from a sample, so a second evaluation could cut the
+    # buckets differently; the reliable checkpoint fixes them once for every
+    # later branch and survives lost executors.
+    shared_root(df.sparkSession)
+    return b.checkpoint(eager=True)
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "position",

@@ -120,3 +120,28 @@ def bloom_verified_join(spark: SparkSession, tables_dir: str, segment: str = "vi
     return pruned.join(exact, "user_id", "left_semi").select("request_id", "user_id")
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+CURRENT_SEGMENT_MEMBERS_SQL = """
+SELECT segment, member_id FROM (
+  SELECT segment, member_id, op,
+         row_number() OVER (PARTITION BY segment, member_id ORDER BY ts DESC, (op = 'remove') DESC) AS rn
+  FROM segment_members WHERE member_id IS NOT NULL) WHERE rn = 1 AND op = 'add'
+"""
+
+DISTINCT_SEGMENT_ADDS_SQL = """
+SELECT DISTINCT segment, member_id FROM segment_members WHERE op = 'add' AND member_id IS NOT NULL
+"""
+
+VIP_REQUESTS_SQL = """
+SELECT request_id, user_id FROM request_log
+WHERE user_id IN (SELECT member_id FROM segment_members
+                  WHERE segment = 'vip' AND op = 'add' AND member_id IS NOT NULL)
+"""
+
+NON_VIP_REQUESTS_SQL = """
+SELECT request_id, user_id FROM request_log
+WHERE user_id IS NULL OR user_id NOT IN (SELECT member_id FROM segment_members
+                                         WHERE segment = 'vip' AND op = 'add' AND member_id IS NOT NULL)
+"""

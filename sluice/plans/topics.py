@@ -263,3 +263,35 @@ def topic_payload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per top-level JSON key and value type of ``topic1``: docs and distinct values."""
     records = load_table(spark, tables_dir, "topic_records").where(F.col("topic") == "topic1")
     return profile_json(records.select(utf8_text("value").alias("text")), "text")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports.
+CONSUMER_LAG_SQL = """
+WITH ranked AS (
+  SELECT group_id, topic, "partition", until_offset,
+         row_number() OVER (PARTITION BY group_id, topic, "partition"
+                            ORDER BY committed_at DESC, until_offset DESC) AS rn
+  FROM offset_commits),
+current_commit AS (
+  SELECT group_id, topic, "partition", until_offset AS committed_offset FROM ranked WHERE rn = 1),
+ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS end_offset FROM topic_records GROUP BY topic, "partition")
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.end_offset,
+       e.end_offset - c.committed_offset AS lag,
+       CASE WHEN e.end_offset IS NULL THEN NULL ELSE e.end_offset - c.committed_offset < 0 END AS past_end
+FROM current_commit c LEFT JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
+"""
+
+TOPIC_KEY_SKEW_SQL = """
+WITH per_key AS (
+  SELECT topic, key, count(*) AS records FROM topic_records GROUP BY topic, key),
+totals AS (SELECT topic, sum(records) AS total FROM per_key GROUP BY topic),
+ranked AS (
+  SELECT topic, key, records,
+         row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rnk
+  FROM per_key WHERE key IS NOT NULL)
+SELECT r.topic, CAST(r.rnk AS INTEGER) AS rank, decode(r.key) AS key, CAST(r.records AS BIGINT) AS records,
+       r.records / t.total AS share
+FROM ranked r JOIN totals t ON r.topic = t.topic
+WHERE r.rnk <= 10
+"""

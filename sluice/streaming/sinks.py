@@ -96,9 +96,10 @@ def replace_batch_partition(batch: DataFrame, table: str) -> None:
 
     For tables partitioned by a ``batch_id`` column: a replayed micro-batch
     rewrites exactly the partitions of its failed attempt, so replays never
-    double rows.
+    double rows.  Sets dynamic partition overwrite on the batch's session.
     """
-    batch.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    batch.write.insertInto(table, overwrite=True)
 
 
 class PrintWriter:
