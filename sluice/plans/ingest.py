@@ -89,10 +89,12 @@ def parse_delimited_records(batch: DataFrame, typed_id: bool):
 
 
 def _write_batch_folder(rows: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
-    """Write one micro-batch's rows so that a replay replaces them."""
-    w = (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id"))
-    w.parquet(path)
+    """Write one micro-batch's rows under ``<path>/batch_id=<n>``, replacing a
+    failed attempt of the same batch, so a replay never doubles rows."""
+    w = rows.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{path}/batch_id={batch_id}")
 
 
 def delimited_to_parquet_program(spark: SparkSession, transport, topic: str, run: str,
