@@ -16,7 +16,7 @@ from sluice.operators.keyed_store import KeyedStore
 from sluice.operators.topic_stats import consumer_lag, key_skew_top
 from sluice.plans.common import record_log
 from sluice.plans.ingest import PROFILE_SCHEMA
-from sluice.session import load_table, run_folder
+from sluice.session import load_table, local_path, run_folder
 from sluice.sources.transport import FileTransport, read_topic, resume_topic
 from sluice.streaming.offsets import for_each_batch, merged_ledger, offset_ranges, read_ledger, track_offsets
 from sluice.streaming.routing import route_topics, union_topics
@@ -91,7 +91,7 @@ class RecordingWriter:
     """
 
     def __init__(self, folder: str, flush_rows: int = 10000):
-        self.folder = folder
+        self.folder = local_path(folder)
         self.flush_rows = flush_rows
 
     def open(self, partition_id, epoch_id):

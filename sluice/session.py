@@ -47,6 +47,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/sluice/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def local_path(path: str) -> str:
+    """The path for Python file APIs: a ``file:`` scheme is dropped.
+
+    Python-side writers (per-record callbacks, archive shards, saved start
+    offsets) need a file-system path that every worker can reach.
+    """
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme):]
+    return path
+
+
 def unique_table_name(name: str) -> str:
     """A catalog table name that no earlier run has used."""
     return f"{name}_{uuid.uuid4().hex[:10]}"

@@ -38,6 +38,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sluice.session import local_path
+
 ENVELOPE = StructType(
     [
         StructField("key", BinaryType()),
@@ -179,7 +181,7 @@ class FileTransport:
         Partitions given as ``-1`` (latest) or missing from the mapping start
         at their end offset at first start.
         """
-        saved = f"{checkpoint}/starting_offsets.json" if checkpoint else None
+        saved = f"{local_path(checkpoint)}/starting_offsets.json" if checkpoint else None
         if saved and os.path.exists(saved):
             with open(saved) as fh:
                 resolved = {t: {int(p): o for p, o in parts.items()} for t, parts in json.load(fh).items()}
@@ -197,7 +199,7 @@ class FileTransport:
                         o = ends.get((t, p), 0)
                     resolved[t][p] = o
             if saved:
-                os.makedirs(checkpoint, exist_ok=True)
+                os.makedirs(local_path(checkpoint), exist_ok=True)
                 with open(saved, "w") as fh:
                     json.dump({t: {str(p): o for p, o in parts.items()} for t, parts in resolved.items()}, fh)
         starts = F.create_map(*[x for t, parts in resolved.items() for p, o in parts.items()

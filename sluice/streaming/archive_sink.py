@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import local_path
+
 MANIFEST_SCHEMA = "shard STRING, entry_name STRING, size BIGINT, content_md5 STRING, file STRING"
 
 
@@ -31,6 +33,8 @@ def safe_name(name: F.Column) -> F.Column:
 
 
 def _writer(target: str):
+    target = local_path(target)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(target, exist_ok=True)
         current, tar, tmp, final, manifest = None, None, None, None, []

@@ -14,7 +14,6 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def layout_files(df: DataFrame, n: int, shuffle: bool = False, by: Sequence[str] = ()) -> DataFrame:

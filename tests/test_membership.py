@@ -48,7 +48,9 @@ def test_add_equals_full_build(spark):
     added = bitmap.bitmap_add(first, _ids(spark, range(3, 90000, 11)), "member_id", ["segment"])
     full = bitmap.build_bitmap_index(_ids(spark, list(range(0, 50000, 7)) + list(range(3, 90000, 11))),
                                      "member_id", ["segment"])
-    as_set = lambda df: {(r["bucket"], bytes(r["bitmap"]), r["members"]) for r in df.collect()}
+    def as_set(df):
+        return {(r["bucket"], bytes(r["bitmap"]), r["members"]) for r in df.collect()}
+
     assert as_set(added) == as_set(full)
 
 
