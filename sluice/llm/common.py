@@ -38,17 +38,26 @@ def passage_of(text: Column, length: int) -> Column:
     return F.substring(text, (F.pmod(F.xxhash64(text), spare) + 1).cast("int"), F.lit(length))
 
 
-def labelled_sample(labelled: DataFrame, label: str, text: str, per_label: int) -> list:
-    """About ``per_label`` rows (label, text) of each label, or all where there are fewer.
+def even_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each non-null label, or all where there are fewer.
 
-    Rows are picked by a hash of their text, so the sample is the same however
-    the table is partitioned.  What reaches the driver is bounded by
-    ``per_label``, the number of labels and the length of the texts given.
+    Rows are picked by a hash of ``key``, so the sample is the same however
+    the table is partitioned.
     """
-    counts = labelled.groupBy(label).count().collect()
-    pick = F.pmod(F.xxhash64(F.lit("sample"), text), F.lit(1_000_000)) / 1_000_000
+    pick = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
     wanted = F.lit(False)
-    for value, rows in counts:
-        wanted = wanted | ((F.col(label) == F.lit(value)) & (pick < per_label / rows))
-    chosen = labelled.where(wanted).select(label, text)
-    return sorted(chosen.limit(4 * per_label * max(len(counts), 1)).collect(), key=tuple)
+    for value, count in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect():
+        wanted = wanted | ((F.col(label) == F.lit(value)) & (pick < per_label / count))
+    return rows.where(wanted)
+
+
+def labelled_passages(docs: DataFrame, labels: DataFrame, label: str, per_label: int, length: int,
+                      key: str = "doc_id", text: str = "text") -> list[tuple[int, str]]:
+    """A training sample of (label, passage), sorted, for the driver.
+
+    About ``per_label`` labelled documents of each label give one passage of at
+    most ``length`` characters each, which bounds what is collected.
+    """
+    chosen = even_sample(labels.select(key, label), label, key, per_label)
+    rows = docs.select(key, passage_of(F.col(text), length).alias("passage")).join(F.broadcast(chosen), key)
+    return sorted((int(row[label]), row["passage"]) for row in rows.where("passage is not null").collect())
