@@ -4,6 +4,7 @@ bounded training samples and column names that cannot clash."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +62,8 @@ def labelled_passages(docs: DataFrame, labels: DataFrame, label: str, per_label:
     chosen = even_sample(labels.select(key, label), label, key, per_label)
     rows = docs.select(key, passage_of(F.col(text), length).alias("passage")).join(F.broadcast(chosen), key)
     return sorted((int(row[label]), row["passage"]) for row in rows.where("passage is not null").collect())
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body and its lambdas use it."""
+    return F.transform(F.array(value), body)[0]
