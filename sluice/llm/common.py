@@ -67,3 +67,14 @@ def labelled_passages(docs: DataFrame, labels: DataFrame, label: str, per_label:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body and its lambdas use it."""
     return F.transform(F.array(value), body)[0]
+
+
+SMALL_ROWS = 300_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has at most ``SMALL_ROWS``.
+
+    A larger one is left to shuffle joins, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
