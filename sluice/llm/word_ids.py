@@ -31,13 +31,13 @@ class Numbering(dict):
         return number
 
 
-def blocks(values: pa.Array) -> Iterator[pa.Array]:
+def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """The texts or binaries in order, in slices of bounded size (at least one value each)."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(values):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield values.slice(start, end - start)
         start = end
 
