@@ -1,10 +1,11 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index stores where the benchmark's terms stand in the training documents.
-For every window of ten benchmark words its rarest term is looked up first;
-subtracting the term's place in the item from its place in a document gives
-the alignments under which the item may occur there.  The item's other terms
-are then looked up at exactly the places that an alignment foretells.  Ten
+For every window of ten benchmark words its two rarest terms are looked up
+first; subtracting a term's place in the item from its place in a document
+gives the alignments under which the item may occur there, and only those that
+both terms agree on go on.  The item's other terms are then looked up at
+exactly the places that an alignment foretells.  Ten
 consecutive terms in place are an exact match; an item of which most words
 stand near each other, without such a run, is a proximity match.
 
@@ -22,6 +23,7 @@ from sluice.llm.licenses import words_of
 from sluice.session import load_table
 
 WINDOW = 10
+RAREST = 2  # terms of every window that are looked up first
 NEAR_SHARE = 0.6  # of an item's words, for a proximity match
 LEAST_NEAR = 3  # words that an alignment must place to count as near
 
@@ -52,17 +54,21 @@ def positional_index(docs: DataFrame, vocabulary: DataFrame, id_column: str = "d
 
 
 def alignments(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where items may occur: (item, row, shift), from the rarest term of each of their windows."""
+    """Where items may occur: (item, row, shift), by the rarest terms of each of their windows.
+
+    Every window holds ``RAREST`` of the places looked up, so that many must agree on a shift.
+    """
     used = terms.select(F.xxhash64("word").alias("term")).distinct()
     frequency = postings.select("term").join(small(stored(used, "terms")), "term").groupBy("term").count()
     counted = terms.select("item", "length", "place", F.xxhash64("word").alias("term")).join(frequency, "term", "left")
     # an item's words in order; windows overlap, so few rare words serve them all
     ordered = counted.groupBy("item", "length").agg(F.array_sort(F.collect_list(F.struct(
         "place", F.coalesce("count", F.lit(0)).alias("count"), "term"))).alias("words"))
-    rarest = F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.col("length") - WINDOW, F.lit(0))), lambda start: F.array_min(
-        F.transform(F.slice("words", start + 1, WINDOW), lambda one: F.struct(one["count"], one["term"], one["place"])))))
-    anchors = small(stored(ordered.select("item", F.explode(rarest).alias("one")).select("item", "one.term", "one.place"), "anchors"))
-    return postings.join(anchors, "term").select("item", "row", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    rarest = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(F.col("length") - WINDOW, F.lit(0))), lambda start: F.slice(F.array_sort(
+        F.transform(F.slice("words", start + 1, WINDOW), lambda one: F.struct(one["count"], one["term"], one["place"]))), 1, RAREST))))
+    anchors = small(stored(ordered.select("item", "length", F.explode(rarest).alias("one")).select("item", "length", "one.term", "one.place"), "anchors"))
+    return postings.join(anchors, "term").groupBy("item", "row", (F.col("at") - F.col("place")).alias("shift")) \
+        .agg(F.count("*").alias("n"), F.first("length").alias("length")).where(F.col("n") >= F.least(F.col("length"), F.lit(RAREST))).select("item", "row", "shift")
 
 
 def matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
     size = F.least(F.col("length"), F.lit(WINDOW))
     runs = F.filter("placed", lambda place, k: F.get(F.col("placed"), k + size - 1) == place + size - 1)
     covered = F.array_distinct(F.flatten(F.transform(runs, lambda place: F.sequence(place, place + size - 1))))
-    judged = placed.withColumn("covered", covered)
+    judged = stored(placed.withColumn("covered", covered), "placed")
     exact = judged.where(F.size("covered") > 0).select(
         "row", "item", "name", F.lit("phrase").alias("kind"), F.transform("covered", lambda place: place + F.col("shift")).alias("places"))
     # after a small edit, the rest of an item stands under another shift close by
