@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from sluice.session import load_table, run_folder
 
 LONGEST_CODE = 16  # bits; also the index of the decoding table
 STRIDE = 512  # tokens between checkpoints
+ENCODED_WORDS = 10_000  # words encoded at a time, which bounds the tokenizer's memory
 BLOCK_TOKENS = 1 << 18  # a block ends with the document that reaches this many
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, bits binary, checkpoints array<bigint>"
@@ -220,9 +222,12 @@ def tokenizer_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | No
         tokenizer.encode_special_tokens = True
 
         def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            bounds = np.concatenate(([0], np.cumsum([len(ids) for ids in found], dtype=np.int64)))
-            return np.fromiter((token for ids in found for token in ids), np.int64, int(bounds[-1])), bounds
+            flat, sizes = [np.empty(0, np.int64)], []
+            for at in range(0, len(words), ENCODED_WORDS):
+                found = [encoding.ids for encoding in tokenizer.encode_batch_fast(words[at: at + ENCODED_WORDS], add_special_tokens=False)]
+                sizes += map(len, found)
+                flat.append(np.fromiter(chain.from_iterable(found), np.int64))
+            return np.concatenate(flat), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
         packed = encode_texts(texts, encode_words)
         if end_id is None:
