@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 JSON_TYPES = ("string", "integer", "decimal", "boolean", "null", "object", "array")
 
 
+def parse_document(text: Column) -> Column:
+    """The text as one JSON document (VARIANT), or null if it is anything else.
+
+    Spark's parser stops at the end of the first value.  Standing in an array
+    before a last element, a text with anything behind its value is malformed.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
 def json_type(schema_text: Column) -> Column:
     """Map a ``schema_of_variant`` string to a JSON type name.
 
@@ -47,12 +58,14 @@ def object_items(df: DataFrame, text_col: str, keep: list[str] | None = None) ->
     Rows whose text is not a JSON object are dropped.
     """
     keep = keep or []
-    doc = F.try_parse_json(F.col(text_col))
-    objects = (df.select(*keep, doc.alias("_doc"))
+    # VARIANT forgets that 1.0 is not written as an integer; the map keeps the numbers' text
+    written = F.from_json(F.col(text_col), "map<string,string>")
+    objects = (df.select(*keep, parse_document(F.col(text_col)).alias("_doc"), written.alias("_written"))
                .where(F.schema_of_variant(F.col("_doc")).startswith("OBJECT")))
-    items = objects.select(*keep, F.explode(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"))
+    items = objects.select(*keep, "_written", F.explode(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"))
                            .alias("key", "_v"))
     kind = json_type(F.schema_of_variant(F.col("_v")))
+    kind = F.when((kind == "integer") & F.element_at("_written", F.col("key")).rlike("[.eE]"), "decimal").otherwise(kind)
     return items.select(*keep, "key", kind.alias("json_type"), "_v").select(
         *keep, "key", "json_type", canonical_value(F.col("_v"), F.col("json_type")).alias("canonical"))
 
@@ -82,7 +95,7 @@ def shred_json(df: DataFrame, text_col: str, fields: Mapping[str, tuple[str, str
     JSON, with a reason.
     """
     keep = keep or []
-    doc = F.try_parse_json(F.col(text_col))
+    doc = parse_document(F.col(text_col))
     parsed = df.select(*keep, doc.alias("_doc"), F.col(text_col).isNull().alias("_null"))
     cols = []
     for name, (path, kind) in fields.items():

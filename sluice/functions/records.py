@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from sluice.functions.jsondocs import parse_document
+
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "raw_value", "reason"]
 
 
@@ -107,10 +109,15 @@ def parse_json_records(df: DataFrame, schema: StructType | str, value_col: str =
                        into: str = "data") -> DataFrame:
     """Parse JSON payloads against a fixed schema into struct column ``into``.
 
-    Field names are case-sensitive.  Malformed JSON gives a struct of nulls,
+    Field names are case-sensitive.  Malformed JSON gives a null struct,
     a field of the wrong type is null, and no row is dropped.
     """
-    return df.withColumn(into, F.from_json(F.col(value_col), schema))
+    return df.withColumn(into, json_struct(F.col(value_col), schema))
+
+
+def json_struct(text: Column, schema: StructType | str) -> Column:
+    """The fields of a text that is exactly one JSON document; null for any other text."""
+    return F.from_json(F.when(parse_document(text).isNotNull(), text), schema, {"allowSingleQuotes": "false"})
 
 
 def flatten_struct(df: DataFrame, column: str = "data") -> DataFrame:

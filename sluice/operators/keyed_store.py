@@ -88,8 +88,13 @@ class KeyedStore:
                  .saveAsTable(self.table))
             else:
                 # Replace only the touched buckets.
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-                out.select(*self.spark.table(self.table).columns).write.insertInto(self.table, overwrite=True)
+                setting = "spark.sql.sources.partitionOverwriteMode"
+                before = spark.conf.get(setting)
+                spark.conf.set(setting, "dynamic")
+                try:
+                    out.select(*self.spark.table(self.table).columns).write.insertInto(self.table, overwrite=True)
+                finally:
+                    spark.conf.set(setting, before)
         else:
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.path))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sluice.sources.transport import FileTransport
 
-# The landed record log: one Parquet file of envelopes holding every topic.
-RECORD_LOG_FILE = "topic_records.parquet"
+# The landed record log, a Parquet file or a folder of them holding every topic.
+RECORD_LOG_FILE = "topic_records.parque[t]"
 
 
 def record_log(tables_dir: str, max_files_per_trigger: int | None = None) -> FileTransport:

@@ -46,7 +46,8 @@ def json_to_orc_program(spark: SparkSession, transport, topic: str, out: str, ch
     """Stream JSON records of ``topic`` into an ORC folder with recovery."""
     stream = read_topic(spark, transport, topic, starting="earliest",
                         max_files_per_trigger=max_files_per_trigger)
-    rows = layout_files(parse_profiles(stream), files_per_batch)
+    # the shuffle keeps the parsing parallel, however few files are wanted
+    rows = layout_files(parse_profiles(stream), files_per_batch, shuffle=True)
     return run_stream(write_orc(rows, out, checkpoint), None, trigger, wait=wait)
 
 

@@ -10,10 +10,12 @@ from sluice.functions import codecs
 from sluice.functions.jsondocs import profile_json as profile_docs
 from sluice.functions.jsondocs import shred_json as shred_docs
 from sluice.functions.records import utf8_text
-from sluice.session import load_table, run_folder, unique_table_name
+from sluice.session import load_table, run_folder, table_glob, unique_table_name
 from sluice.streaming.runner import AVAILABLE_NOW, run_stream
 from sluice.streaming.sinks import fan_out, write_parquet
 
+# The last epoch millisecond that a TIMESTAMP, a 64-bit count of microseconds, can hold.
+LATEST_MILLIS = (2**63 - 1) // 1000
 MESSAGE_COLUMNS = ["msg_id", "topic", "tag", "headers", "content"]
 # Fields shredded from message bodies: output name -> (JSON path, kind).
 SHRED_FIELDS = {"name": ("$.name", "string"), "age": ("$.age", "int32"), "city": ("$.address.city", "string")}
@@ -26,8 +28,9 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_time(text: F.Column) -> F.Column:
     """Epoch milliseconds (ASCII digits only) or ``YYYY-MM-DDTHH:MM:SSZ`` as a
     TIMESTAMP; anything else is null."""
-    millis = F.when(text.rlike(r"^[0-9]{1,15}$"), F.timestamp_millis(text.try_cast("long")))
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
+    count = F.when(text.rlike(r"^[0-9]+\z"), F.regexp_replace(text, "^0+(?=[0-9])", "").try_cast("long"))
+    millis = F.timestamp_millis(F.when(count <= LATEST_MILLIS, count))
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"),
                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
     return F.coalesce(millis, iso)
 
@@ -48,7 +51,8 @@ def shred_message_bodies(messages: DataFrame):
 
 def shred_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, age and city from schemaless JSON bodies; invalid ones set aside."""
-    good, _ = shred_message_bodies(_messages(spark, tables_dir))
+    good, invalid = shred_message_bodies(_messages(spark, tables_dir))
+    invalid.write.parquet(f"{run_folder(spark, 'shred_json')}/rejected")
     return good.select("msg_id", "name", "age", "city")
 
 
@@ -76,17 +80,17 @@ def fan_out_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpointed query per sink, and read both back."""
     run = run_folder(spark, "fan_out_messages")
     schema = _messages(spark, tables_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "mq_messages.parquet")
-              .parquet(tables_dir).select(*MESSAGE_COLUMNS))
+    stream = spark.readStream.schema(schema).parquet(table_glob(tables_dir, "mq_messages")).select(*MESSAGE_COLUMNS)
     table = unique_table_name("messages")
     sinks = {
         "files": lambda df, cp: write_parquet(df, f"{run}/files", cp),
         "table": lambda df, cp: df.writeStream.option("checkpointLocation", cp).option("path", f"{run}/table"),
     }
     writers = fan_out(stream, sinks, f"{run}/checkpoints")
-    run_stream(writers["files"], None, AVAILABLE_NOW)
-    query = writers["table"].trigger(availableNow=True).toTable(table)
-    query.awaitTermination()
+    # both sinks run at once, so that a failing one does not keep the other from its messages
+    queries = [run_stream(writers["files"], None, AVAILABLE_NOW, wait=False), writers["table"].trigger(availableNow=True).toTable(table)]
+    for query in queries:
+        query.awaitTermination()
     files = spark.read.parquet(f"{run}/files").select(F.lit("files").alias("sink"), *MESSAGE_COLUMNS)
     stored = spark.table(table).select(F.lit("table").alias("sink"), *MESSAGE_COLUMNS)
     return files.unionByName(stored)

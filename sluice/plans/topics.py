@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.jsondocs import profile_json
-from sluice.functions.records import decode_records, parse_delimited, split_fields, utf8_text
+from sluice.functions.records import decode_records, json_struct, parse_delimited, split_fields, utf8_text
 from sluice.operators.keyed_store import KeyedStore
 from sluice.operators.topic_stats import consumer_lag, key_skew_top
 from sluice.plans.common import record_log
 from sluice.plans.ingest import PROFILE_SCHEMA
-from sluice.session import load_table, local_path, run_folder
+from sluice.session import load_table, local_path, run_folder, table_glob
 from sluice.sources.transport import FileTransport, read_topic, resume_topic
 from sluice.streaming.offsets import for_each_batch, merged_ledger, offset_ranges, read_ledger, track_offsets
 from sluice.streaming.routing import route_topics, union_topics
@@ -195,7 +195,7 @@ def delimited_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 
 def valid_profile(df: DataFrame) -> DataFrame:
     """Keep JSON records whose case-sensitive field ``user`` is present and not null."""
-    return df.where(F.from_json(F.col("value"), "user STRING")["user"].isNotNull())
+    return df.where(json_struct(F.col("value"), "user STRING")["user"].isNotNull())
 
 
 def valid_delimited(df: DataFrame) -> DataFrame:
@@ -223,6 +223,20 @@ def dedup_redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{run}/out")
 
 
+def stream_dedup_within_watermark(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """Drop repeated sends of events, remembering an event only until ``delay`` has passed in event time.
+
+    The state stays bounded, and a copy that comes later than that is too late
+    for the watermark, so no event appears twice.
+    """
+    run = run_folder(spark, "stream_dedup_within_watermark")
+    schema = load_table(spark, tables_dir, "retried_events").schema
+    events = spark.readStream.schema(schema).parquet(table_glob(tables_dir, "retried_events"))
+    kept = deduplicate_stream(events, ["event_id"], "event_time", delay).select("event_id", "event_time", "source", "body")
+    _drain(write_parquet(kept, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
 def running_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A durable per-key counter over all topics' records, with the value
     before and after each increment."""
@@ -240,7 +254,7 @@ def latest_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = KeyedStore(spark, f"{run}/profiles", keys=["user"], order=["timestamp", "partition", "offset"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("_p", F.from_json(utf8_text("value"), PROFILE_SCHEMA))
+        parsed = batch.withColumn("_p", json_struct(utf8_text("value"), PROFILE_SCHEMA))
         rows = (parsed.select(F.col("_p.user").alias("user"), F.col("_p.age").alias("age"),
                               "timestamp", "partition", "offset", F.lit(False).alias("deleted"))
                 .where(F.col("user").isNotNull()))

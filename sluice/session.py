@@ -20,6 +20,11 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern for streaming a table, whether it is one Parquet file or a folder of them."""
+    return os.path.join(tables_dir, f"{name}.parque[t]")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -27,8 +32,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a
-    local test session) is a private temporary folder created and set.
+    Read from ``spark.checkpoint.dir``; only a local session without one gets a
+    private temporary folder.  On a cluster the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -37,6 +42,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="sluice-")
     sc.setCheckpointDir(local)
     return local

@@ -106,9 +106,9 @@ class KafkaTransport:
 class FileTransport:
     """Topics as folders of Parquet envelope files under ``root``.
 
-    ``record_log`` points the transport at one folder that holds envelope
-    files of many topics (``glob`` picks the files); such a transport is read
-    only.  ``max_files_per_trigger`` caps the files one micro-batch reads.
+    ``record_log`` points the transport at envelope files of many topics
+    (``glob`` picks the files, or folders of files, below the root); such a
+    transport is read only.  ``max_files_per_trigger`` caps the files one micro-batch reads.
     """
 
     def __init__(self, root: str, record_log_glob: str | None = None,
@@ -131,7 +131,7 @@ class FileTransport:
         if streaming and self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         if self.record_log_glob is not None:
-            df = reader.option("pathGlobFilter", self.record_log_glob).load(self.root)
+            df = reader.load(f"{self.root}/{self.record_log_glob}")
             return df if topics is None else df.where(F.col("topic").isin(topics))
         if topics is None:
             raise ValueError("a topic-folder transport needs the topics to read")
@@ -236,12 +236,10 @@ class FileTransport:
             else:
                 part.write.mode("append").parquet(target)
 
-    def sink(self, df: DataFrame, topic: str, checkpoint: str, partitions: int = 6):
+    def sink(self, df: DataFrame, topic: str, checkpoint: str):
         """A ``DataStreamWriter`` producing ``key``/``value`` rows to ``topic``.
 
-        Like Kafka's default partitioner, a keyed record goes to a partition
-        chosen by its key hash; offsets are unique and increasing per
-        micro-batch.  Each micro-batch replaces its own earlier attempt, so a
+        Partitions and offsets are a broker's to give and stay null.  Each micro-batch replaces its own earlier attempt, so a
         replay never doubles records.
         """
         transport = self
@@ -253,9 +251,6 @@ class FileTransport:
                 F.col("key").cast("binary").alias("key"),
                 F.col("value").cast("binary").alias("value"),
                 F.lit(topic).alias("topic"),
-                F.when(F.col("key").isNull(), F.lit(0))
-                .otherwise(F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).cast("int").alias("partition"),
-                (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
                 F.current_timestamp().alias("timestamp"),
                 F.lit(1).alias("timestampType"),
             )

@@ -52,12 +52,11 @@ def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if skip_empty and batch.isEmpty():
-            return
         if persist:
             batch = batch.persist()
         try:
-            fn(batch, batch_id)
+            if not (skip_empty and batch.isEmpty()):
+                fn(batch, batch_id)
         finally:
             if persist:
                 batch.unpersist()
