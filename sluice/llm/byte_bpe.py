@@ -74,7 +74,7 @@ class Merges:
             order = np.argsort(ranks, kind="stable")
             order = order[np.searchsorted(ranks[order], 0):]
             ranks, starts = ranks[order], starts[order]
-            cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()] if len(ranks) else []
             for rank, start, end in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)]):
                 if rank not in places:
                     places[rank] = []
@@ -84,7 +84,8 @@ class Merges:
         note(self.rank_of(token[:-1], token[1:]), np.arange(len(token) - 1))
         while due:
             rank = heappop(due)
-            at = np.unique(np.concatenate(places.pop(rank)))
+            at = np.sort(np.concatenate(places.pop(rank)))
+            at = at[np.concatenate(([True], at[1:] != at[:-1]))]
             at = at[self.rank_of(token[at], token[np.minimum(after[at], len(token) - 1)]) == rank]
             # where places overlap, as in "aaa", every other one of the run is merged
             apart = np.concatenate(([True], at[1:] != after[at[:-1]]))[:len(at)]
