@@ -103,15 +103,18 @@ def scan(docs: DataFrame, text: str = "text") -> Column:
         votes = F.flatten(F.transform(places, lambda one: F.transform(F.filter(index, lambda entry: entry["word"] == one["word"]), lambda entry: F.struct(
             entry["template"].alias("template"), (one["at"] - entry["place"]).alias("start"), entry["place"].alias("place")))))
 
+        # sorted, all votes within the slack of one stand next to it: at most one per rare word and shift
+        reach = ANCHORS * (2 * SLACK + 1)
+
         def agreeing(all_votes: Column) -> Column:
-            begins = F.array_distinct(F.transform(all_votes, lambda vote: F.struct(vote["template"], vote["start"])))
-            return F.transform(begins, lambda begin: F.struct(
+            return F.transform(all_votes, lambda begin, k: F.struct(
                 templates[begin["template"]].alias("template"), begin["start"].alias("start"),
                 F.size(F.array_distinct(F.transform(
-                    F.filter(all_votes, lambda vote: (vote["template"] == begin["template"]) & (F.abs(vote["start"] - begin["start"]) <= SLACK)),
+                    F.filter(F.slice(all_votes, F.greatest(k - reach, F.lit(0)) + 1, 2 * reach + 1),
+                             lambda vote: (vote["template"] == begin["template"]) & (F.abs(vote["start"] - begin["start"]) <= SLACK)),
                     lambda vote: vote["place"]))).alias("anchors")))
 
-        notices = F.filter(let(votes, agreeing), lambda one: (one["anchors"] >= LEAST_ANCHORS) & F.contains(
+        notices = F.filter(F.array_distinct(let(F.array_sort(votes), agreeing)), lambda one: (one["anchors"] >= LEAST_ANCHORS) & F.contains(
             stretch(words, one["start"] - SLACK, one["template"]["length"] + 2 * SLACK), one["template"]["phrase"]))
         return F.transform(notices, lambda one: F.struct(one["template"]["label"].alias("label"), one["start"].alias("start"), (one["anchors"] / ANCHORS).alias("share")))
 
