@@ -29,6 +29,7 @@ from sluice.streaming.sinks import (
 
 # Payload schemas of the ingest topics.
 PROFILE_SCHEMA = "user STRING, age INT"
+FILES_PER_PART = 4
 DELIMITED_FIELDS = ["id", "name", "part"]
 
 
@@ -106,8 +107,8 @@ def delimited_to_parquet_program(spark: SparkSession, transport, topic: str, run
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_delimited_records(batch, typed_id=False)
-        # One writer task per part value: one file per value and batch.
-        _write_batch_folder(layout_files(good, writer_tasks, by=["part"]), f"{run}/out", batch_id, ["part"])
+        # A part may hold half the batch: several tasks write it, with a set number of files.
+        _write_batch_folder(layout_files(good, writer_tasks, by=["part"], split=FILES_PER_PART), f"{run}/out", batch_id, ["part"])
         _write_batch_folder(bad, f"{run}/quarantine", batch_id)
         track_offsets(offset_ranges(batch), batch_id, f"{run}/ledger")
 

@@ -12,10 +12,11 @@ from sluice.functions.jsondocs import shred_json as shred_docs
 from sluice.functions.records import utf8_text
 from sluice.session import load_table, run_folder, table_glob, unique_table_name
 from sluice.streaming.runner import AVAILABLE_NOW, run_stream
-from sluice.streaming.sinks import fan_out, write_parquet
+from sluice.streaming.sinks import fan_out, layout_files, write_parquet
 
 # The last epoch millisecond that a TIMESTAMP, a 64-bit count of microseconds, can hold.
 LATEST_MILLIS = (2**63 - 1) // 1000
+FILES_PER_ROUTE = 4
 MESSAGE_COLUMNS = ["msg_id", "topic", "tag", "headers", "content"]
 # Fields shredded from message bodies: output name -> (JSON path, kind).
 SHRED_FIELDS = {"name": ("$.name", "string"), "age": ("$.age", "int32"), "city": ("$.address.city", "string")}
@@ -102,6 +103,7 @@ def route_messages_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _messages(spark, tables_dir)
     tag = F.when(F.col("tag").isNull() | (F.col("tag") == ""), F.lit("untagged")).otherwise(F.col("tag"))
     routed = m.select(F.concat(F.col("topic"), F.lit("."), tag).alias("route"), "msg_id", "content")
-    routed.repartition("route").write.partitionBy("route").parquet(f"{run}/routes")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layout_files(routed, tasks, by=["route"], split=FILES_PER_ROUTE).write.partitionBy("route").parquet(f"{run}/routes")
     return (spark.read.schema("msg_id STRING, content BINARY, route STRING").parquet(f"{run}/routes")
             .select("route", "msg_id", "content"))

@@ -14,16 +14,21 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def layout_files(df: DataFrame, n: int, shuffle: bool = False, by: Sequence[str] = ()) -> DataFrame:
+def layout_files(df: DataFrame, n: int, shuffle: bool = False, by: Sequence[str] = (), split: int = 1) -> DataFrame:
     """Set the number of output files per batch.
 
     ``coalesce(n)`` merges partitions without a shuffle; ``shuffle=True``
     (or ``by``) repartitions, which also balances the files.  With ``by``
     (partition columns of the sink) each sink partition value gets its rows
-    from one task, hence one file per value and batch.
+    from one task, hence one file per value and batch.  ``split``
+    deals each value out to at most that many tasks and files instead, for
+    values that hold much of a batch.
     """
+    if by and split > 1:
+        return df.repartition(n, *by, F.pmod(F.xxhash64(*df.columns), F.lit(split)))
     if by:
         return df.repartition(n, *by)
     return df.repartition(n) if shuffle else df.coalesce(n)

@@ -13,6 +13,7 @@ from sluice.functions.jsondocs import profile_json, shred_json
 from sluice.functions.records import json_struct
 from sluice.plans import changes, ingest, messages, requests, topics
 from sluice.sources import archives
+from sluice.streaming.sinks import layout_files
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,9 @@ def test_archives_are_read_to_their_check_sum(spark):
     rows = spark.createDataFrame([(name, bytearray(data)) for name, data in files.items()], "path string, content binary")
     found = {row.archive: row.status for row in archives.archive_manifest(rows).collect()}
     assert found == {"whole.tar.gz": "ok", "cut.tar.gz": "corrupt", "sum.tar.gz": "corrupt"}
+
+
+def test_a_value_with_most_rows_is_written_by_several_tasks(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 900, "hot").otherwise("cold").alias("part"))
+    tasks = layout_files(rows, 16, by=["part"], split=4).select("part", F.spark_partition_id().alias("task")).where("part = 'hot'").distinct().count()
+    assert 1 < tasks <= 4
