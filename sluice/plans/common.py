@@ -23,7 +23,3 @@ def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second:
     """A TIMESTAMP literal for a UTC wall-clock time, whatever the session zone."""
     seconds = int(dt.datetime(year, month, day, hour, minute, second, tzinfo=dt.timezone.utc).timestamp())
     return F.timestamp_seconds(F.lit(seconds))
-
-
-def spark_of(df) -> SparkSession:
-    return df.sparkSession

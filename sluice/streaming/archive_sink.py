@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import io
 import os
-import posixpath
 import tarfile
 import uuid
 from collections.abc import Iterator
@@ -76,7 +75,3 @@ def write_archives(entries: DataFrame, target: str, partitions: int | None = Non
     laid_out = good.repartition(n, "shard").sortWithinPartitions("shard", "entry_name")
     manifest = laid_out.mapInPandas(_writer(target), MANIFEST_SCHEMA)
     return manifest, rejected
-
-
-def shard_file_names(target: str) -> str:
-    return posixpath.join(target, "*.tar.gz")
