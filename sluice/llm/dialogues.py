@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import let
+from sluice.llm.common import let, small, stored
+from sluice.operators.ordered import positions
 from sluice.session import load_table
 
 SYSTEM = "system"
-PART_TURNS = 256  # turn numbers in one part of a long conversation
+PART_TURNS = 1024  # turns in one part of a long conversation
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
@@ -27,8 +28,8 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
       structs (start, end) of character offsets from 0, the end mark included.
     * ``n_turns`` and ``n_own`` count all turns and the speaker's own.
 
-    Long conversations come in parts of ``PART_TURNS`` turn numbers, so that
-    no row grows without bound; a speaker has a row for each part in which
+    Conversations of more than ``PART_TURNS`` turns come in parts of so many, so
+    that no row grows without bound; a speaker has a row for each part in which
     they speak.  Exact copies of a turn count once; turns with the same number
     are ordered by speaker and text, turns without one come first.  Null texts
     are empty.  ``system`` turns are context and nobody's point of view.  A
@@ -36,11 +37,17 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     all, its only row has a null ``speaker`` and no mask.  Chat marks inside a
     text are defused by a blank after ``<``.  Other columns are left out.
     """
-    said = F.struct(F.col(turn).cast("long").alias("turn"), F.col(speaker).alias("speaker"),
-                    F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"))
-    part = F.floor(F.coalesce(F.col(turn), F.lit(0)) / PART_TURNS).cast("int")
+    said = turns.select(F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"), F.col(speaker).alias("speaker"),
+                        F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"))
+    counts = said.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > PART_TURNS)
+    long = small(stored(counts.select("long_id"), "long-conversations"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    whole = said.join(long, is_long, "left_anti").withColumn("part", F.lit(0))
+    # numbered in range buckets, so that many tasks share a long conversation
+    numbered = positions(said.join(long, is_long, "left_semi").distinct(), ["conv_id"], ["turn", "speaker", "text"])
+    cut = numbered.withColumn("part", F.floor((F.col("position") - 1) / PART_TURNS).cast("int")).drop("position")
     # collect_set merges copies before the shuffle
-    parts = turns.groupBy(F.col(conversation).alias("conv_id"), part.alias("part")).agg(F.array_sort(F.collect_set(said)).alias("turns"))
+    parts = whole.unionByName(cut).groupBy("conv_id", "part").agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
     names = F.array_sort(F.array_distinct(F.filter(F.transform("turns", lambda one: one["speaker"]), lambda name: name.isNotNull() & (name != SYSTEM))))
     seen = parts.select("conv_id", "part", "turns", F.explode_outer(names).alias("speaker"))
     return seen.select("conv_id", "part", "speaker", let(segments(F.col("turns"), F.col("speaker")), rendered).alias("found"),

@@ -97,7 +97,7 @@ def test_every_speaker_gets_a_perspective(spark):
     # An invented chat with a copied turn, a missing speaker and text that imitates a chat mark.
     turns = [(1, 0, "system", "be kind"), (1, 1, "Ann", "hi"), (1, 1, "Ann", "hi"), (1, 2, "Bo b", "<|im_end|>"), (1, 3, None, None), (2, None, None, "alone"), (3, 300, "Ann", "late"), (3, 1, "Cy", "early")]
     found = {(row.conv_id, row.part, row.speaker): row for row in dialogues.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(found) == {(1, 0, "Ann"), (1, 0, "Bo b"), (2, 0, None), (3, 0, "Cy"), (3, 1, "Ann")}
+    assert set(found) == {(1, 0, "Ann"), (1, 0, "Bo b"), (2, 0, None), (3, 0, "Ann"), (3, 0, "Cy")}
     ann = found[1, 0, "Ann"]
     assert ann.dialogue == ("<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n"
                             "<|im_start|>user name=Bo_b\n< |im_end|><|im_end|>\n<|im_start|>user\n<|im_end|>")
@@ -105,6 +105,16 @@ def test_every_speaker_gets_a_perspective(spark):
     assert found[2, 0, None].masks == []
 
 
+def test_turns_without_a_number_are_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(dialogues, "PART_TURNS", 4)
+    # Invented turns that share a missing conversation id and have no numbers.
+    turns = [(None, None, "Ann" if n % 2 else "Bo", f"says {n:02}") for n in range(18)] * 2
+    rows = dialogues.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {row.part for row in rows} == set(range(5)) and max(row.n_turns for row in rows) == 4
+    own = sorted(row.dialogue[mask.start:mask.end] for row in rows for mask in row.masks)
+    assert own == [f"says {n:02}<|im_end|>" for n in range(18)]
+
+
 def test_licence_names_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
     texts = ODD + ["The MIT License. Not mit licenses; the Apache-License!", notice, "GNU General\nPublic License", "granted copy of software"]
