@@ -115,6 +115,20 @@ def test_turns_without_a_number_are_cut_into_parts(spark, monkeypatch):
     assert own == [f"says {n:02}<|im_end|>" for n in range(18)]
 
 
+def test_parts_of_a_long_conversation_keep_context_and_speakers(spark, monkeypatch):
+    monkeypatch.setattr(dialogues, "PART_TURNS", 3)
+    # An invented chat in which Cy speaks only once.
+    turns = [(1, 0, "system", "be kind"), (1, 1, "Cy", "hello")] + [(1, 10 * n, "Ann" if n % 2 else "Bo", f"says {n:02}") for n in range(1, 11)]
+    rows = {(row.part, row.speaker): row for row in dialogues.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    assert set(rows) == {(part, name) for part in range(4) for name in ("Ann", "Bo", "Cy")}
+    for (part, name), row in rows.items():
+        said = [one.split("\n")[1].removesuffix("<|im_end|>") for one in row.dialogue.split("<|im_start|>")[1:]]
+        first = max(3 * part - 3, 0)
+        assert said == ["be kind"] * (first > 0) + [text for _, _, _, text in turns[first: 3 * part + 3]]
+        new = [text + "<|im_end|>" for _, _, speaker, text in turns[3 * part: 3 * part + 3] if speaker == name]
+        assert [row.dialogue[mask.start:mask.end] for mask in row.masks] == new and (row.n_turns, row.n_own) == (3, len(new))
+
+
 def test_licence_names_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
     texts = ODD + ["The MIT License. Not mit licenses; the Apache-License!", notice, "GNU General\nPublic License", "granted copy of software"]
