@@ -1,11 +1,11 @@
 """Licence detection with a positional index of rare words.
 
-Known licence notices are templates.  How rare their words are is counted over
-all documents.  The index holds, for every template, only its rarest words and
-their places in it.  A document looks its own licence words up in that index:
-places whose distance from the template's place agrees for several rare words
-mark where the notice would begin.  A notice counts if its mandatory phrase
-stands in that stretch of the document.
+Known licence notices are templates.  The index holds every word of every
+template with its places, rarest first; how rare a word is is counted over all
+documents.  A document looks up the rarest licence words that it holds itself:
+a template comes into question if all words of its mandatory phrase are there,
+and the phrase is verified wherever its rarest word stands.  The document's
+rarest words of the whole template then tell how much of the notice is quoted.
 
 A second, simpler rule reports every place where a licence's name stands.
 All of it runs as SQL expressions on whole texts.
@@ -41,8 +41,7 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
 ]
-ANCHORS = 4  # rare words of a template in the index
-LEAST_ANCHORS = 2  # that must agree on where the notice begins
+ANCHORS = 4  # rarest words of a template that a document holds, looked for around the phrase
 SLACK = 2  # words by which places may differ, as after a small edit
 
 
@@ -62,33 +61,36 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> dict[str, int]:
     return {row["word"]: row["count"] for row in held.groupBy("word").count().collect()}
 
 
-def rare_word_index(frequencies: dict[str, int]) -> list[tuple[str, int, int]]:
-    """Postings (word, template, place) of every template's rarest words."""
-    postings = []
-    for number, (_, opening, _) in enumerate(TEMPLATES):
-        words = opening.split()
-        rarest = sorted(range(len(words)), key=lambda place: (frequencies.get(words[place], 0), words[place], place))[:ANCHORS]
-        postings += [(words[place], number, place) for place in rarest]
-    return postings
+def positional_index(frequencies: dict[str, int]) -> Column:
+    """All templates as an array of structs.
+
+    ``entries`` are the template's words with their places, ``needed`` those of
+    the mandatory ``phrase``, both rarest first.
+    """
+
+    def listed(words: list[str], places: range) -> Column:
+        rarest = sorted(places, key=lambda place: (frequencies.get(words[place], 0), words[place], place))
+        return F.array(*(F.struct(F.lit(words[place]).alias("word"), F.lit(place).alias("place")) for place in rarest))
+
+    templates = []
+    for label, opening, phrase in TEMPLATES:
+        words, size = opening.split(), len(phrase.split())
+        first = next(at for at in range(len(words)) if words[at: at + size] == phrase.split())
+        templates.append(F.struct(
+            F.lit(label).alias("label"), F.lit(first).alias("first"), F.array(*map(F.lit, phrase.split())).alias("phrase"),
+            listed(words, range(first, first + size)).alias("needed"), listed(words, range(len(words))).alias("entries")))
+    return F.array(*templates)
 
 
 def scan(docs: DataFrame, text: str = "text") -> Column:
     """An expression on ``docs``: what licences its text names or quotes, as one struct.
 
     ``places`` are the words, counted from 0, where a licence name begins, with
-    its label; ``notices`` are found templates with label, first word and the
-    share of their rare words that agree.  A null text has no words.
+    its label; ``notices`` are found templates with label, first word and, of
+    their rarest words in the text, the share in place.  A null text has no words.
     """
-    postings = rare_word_index(document_frequencies(docs, text))
-    index = F.array(*(F.struct(F.lit(w).alias("word"), F.lit(t).alias("template"), F.lit(p).alias("place")) for w, t, p in postings))
-    rare = sorted({word for word, _, _ in postings})
-    starts = sorted({name.split()[0] for name in NAMES})
-    templates = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(len(opening.split())).alias("length"), F.lit(f" {phrase} ").alias("phrase"))
-                          for label, opening, phrase in TEMPLATES))
-
-    def stretch(words: Column, start: Column, length: Column) -> Column:
-        first = F.greatest(start, F.lit(0))
-        return F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, F.greatest(start + length - first, F.lit(0))), " "), F.lit(" "))
+    templates = positional_index(document_frequencies(docs, text))
+    looked_up = sorted({*template_words(), *(name.split()[0] for name in NAMES)})
 
     def named(words: Column, places: Column) -> Column:
         def of(name: list[str], label: str) -> Column:
@@ -98,30 +100,31 @@ def scan(docs: DataFrame, text: str = "text") -> Column:
 
         return F.array_sort(F.concat(*(of(name.split(), label) for name, label in NAMES.items())))
 
-    def quoted(words: Column, places: Column) -> Column:
-        """Where templates would begin by each rare word; enough agreement and the phrase make a notice."""
-        votes = F.flatten(F.transform(places, lambda one: F.transform(F.filter(index, lambda entry: entry["word"] == one["word"]), lambda entry: F.struct(
-            entry["template"].alias("template"), (one["at"] - entry["place"]).alias("start"), entry["place"].alias("place")))))
+    def quoted(words: Column, places: Column, held: Column) -> Column:
+        """Every place where a template's mandatory phrase stands."""
 
-        # sorted, all votes within the slack of one stand next to it: at most one per rare word and shift
-        reach = ANCHORS * (2 * SLACK + 1)
+        def in_place(start: Column, entry: Column) -> Column:
+            first = F.greatest(start + entry["place"] - SLACK, F.lit(0))
+            return F.array_contains(F.slice(words, first + 1, F.greatest(start + entry["place"] + SLACK + 1 - first, F.lit(0))), entry["word"])
 
-        def agreeing(all_votes: Column) -> Column:
-            return F.transform(all_votes, lambda begin, k: F.struct(
-                templates[begin["template"]].alias("template"), begin["start"].alias("start"),
-                F.size(F.array_distinct(F.transform(
-                    F.filter(F.slice(all_votes, F.greatest(k - reach, F.lit(0)) + 1, 2 * reach + 1),
-                             lambda vote: (vote["template"] == begin["template"]) & (F.abs(vote["start"] - begin["start"]) <= SLACK)),
-                    lambda vote: vote["place"]))).alias("anchors")))
+        def notices(template: Column) -> Column:
+            rarest = template["needed"][0]
+            before = rarest["place"] - template["first"]
+            begins = F.filter(places, lambda one: (one["word"] == rarest["word"]) & (one["at"] >= before) & (
+                F.slice(words, F.greatest(one["at"] - before, F.lit(0)) + 1, F.size(template["phrase"])) == template["phrase"]))
+            own = F.slice(F.filter(template["entries"], lambda entry: F.array_contains(held, entry["word"])), 1, ANCHORS)
+            return F.transform(begins, lambda one: let(one["at"] - rarest["place"], lambda start: F.struct(
+                template["label"].alias("label"), start.alias("start"),
+                (F.size(F.filter(own, lambda entry: in_place(start, entry))) / F.size(own)).alias("share"))))
 
-        notices = F.filter(F.array_distinct(let(F.array_sort(votes), agreeing)), lambda one: (one["anchors"] >= LEAST_ANCHORS) & F.contains(
-            stretch(words, one["start"] - SLACK, one["template"]["length"] + 2 * SLACK), one["template"]["phrase"]))
-        return F.transform(notices, lambda one: F.struct(one["template"]["label"].alias("label"), one["start"].alias("start"), (one["anchors"] / ANCHORS).alias("share")))
+        possible = F.filter(templates, lambda template: F.forall(template["needed"], lambda entry: F.array_contains(held, entry["word"])))
+        return F.flatten(F.transform(possible, notices))
 
     def found(words: Column) -> Column:
-        marked = F.transform(words, lambda word, at: F.when(word.isin(sorted({*rare, *starts})), F.struct(word.alias("word"), at.alias("at"))))
+        marked = F.transform(words, lambda word, at: F.when(word.isin(looked_up), F.struct(word.alias("word"), at.alias("at"))))
         return let(F.filter(marked, lambda one: one.isNotNull()), lambda places: F.struct(
-            F.size(words).cast("long").alias("n_words"), named(words, places).alias("places"), quoted(words, places).alias("notices")))
+            F.size(words).cast("long").alias("n_words"), named(words, places).alias("places"),
+            let(F.array_distinct(F.transform(places, lambda one: one["word"])), lambda held: quoted(words, places, held)).alias("notices")))
 
     return let(words_of(F.col(text)), found)
 

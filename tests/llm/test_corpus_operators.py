@@ -141,6 +141,15 @@ def test_licence_names_and_notices(spark):
     assert all(found.n_words == len(words_of(text)) for text, found in rows.items())
 
 
+def test_shortened_licence_notices(spark):
+    # Made-up texts: no other document holds the rest of the notices, and some of their words stand elsewhere.
+    texts = ["Permission is hereby granted, free of charge", "copies of associated documentation files. " + PROSE + " Permission is hereby granted free of charge.",
+             "charge of free granted hereby is permission", "x GNU Lesser General Public License"]
+    docs = documents(spark, texts)
+    rows = {row.text: [(one.label, one.start) for one in row.found.notices] for row in docs.select("text", licenses.scan(docs).alias("found")).collect()}
+    assert [rows[text] for text in texts] == [[("mit", 0)], [("mit", len(words_of(texts[1])) - 7)], [], [("lgpl", 1 - 18)]]
+
+
 def test_contamination_equals_a_window_search(spark):
     items = [(1, PROSE[:200]), (2, "Two words"), (3, None), (4, "..."), (None, PROSE[300:420]), (1, PROSE[:200])]
     near = " ".join("changed" if n in (7, 15) else word for n, word in enumerate(words_of(PROSE[:150])))
