@@ -1,13 +1,12 @@
-"""Similarity join on word shingles with a MinHash LSH forest.
+"""Similarity join on word shingles with MinHash bands.
 
 Two texts are linked if the sets of their five-word shingles have a Jaccard
 similarity of at least 0.8.
 
 * Equal texts are taken together first, so copies are compared only once.
-* Every text gets a forest of MinHash signatures.  Texts that share a prefix of
-  a signature in any tree lie in one node of that tree's prefix trie and are
-  candidates.  The matched prefix is shortened from the whole signature until
-  the expected recall at the least similarity reaches its target.
+* Every text gets several short MinHash signatures, its bands.  Texts that agree
+  on a whole band are candidates.  A band is as long as the expected recall at
+  the least similarity allows.
 * Candidates that hang together are brought to one place, in blocks of bounded
   size where they are many, and compared exactly.  Only counts and one root per
   text leave a block, never a list of pairs.
