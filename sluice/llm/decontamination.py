@@ -1,11 +1,11 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index stores where the benchmark's terms stand in the training documents.
-For every window of ten benchmark words its two rarest terms are looked up
-first; subtracting a term's place in the item from its place in a document
-gives the alignments under which the item may occur there, and only those that
-both terms agree on go on.  The item's other terms are then looked up at
-exactly the places that an alignment foretells.  Ten
+An item's rarest terms are looked up first; subtracting a term's place in the
+item from its place in a document gives an alignment under which the item may
+occur there.  Alignments go on if rare terms agree on them, or if several lie
+close together, as after words were replaced or inserted.  The item's other
+terms are then looked up at exactly the places that an alignment foretells.  Ten
 consecutive terms in place are an exact match; an item of which most words
 stand near each other, without such a run, is a proximity match.
 
@@ -15,7 +15,7 @@ a frequent word nor a passage that many documents share meets in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.common import fresh_name, small, stored
@@ -54,9 +54,12 @@ def positional_index(docs: DataFrame, vocabulary: DataFrame, id_column: str = "d
 
 
 def alignments(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where items may occur: (item, row, shift), by the rarest terms of each of their windows.
+    """Where items may occur: (item, row, shift).
 
-    Every window holds ``RAREST`` of the places looked up, so that many must agree on a shift.
+    For exact matches, the ``RAREST`` terms of a window must agree on a shift.
+    A proximity match lacks at most ``1 - NEAR_SHARE`` of the item's words, so of
+    that many rare terms and ``LEAST_NEAR`` more, ``LEAST_NEAR`` are left; their
+    shifts differ by no more than the item's length.
     """
     used = terms.select(F.xxhash64("word").alias("term")).distinct()
     frequency = postings.select("term").join(small(stored(used, "terms")), "term").groupBy("term").count()
@@ -64,11 +67,22 @@ def alignments(postings: DataFrame, terms: DataFrame) -> DataFrame:
     # an item's words in order; windows overlap, so few rare words serve them all
     ordered = counted.groupBy("item", "length").agg(F.array_sort(F.collect_list(F.struct(
         "place", F.coalesce("count", F.lit(0)).alias("count"), "term"))).alias("words"))
-    rarest = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(F.col("length") - WINDOW, F.lit(0))), lambda start: F.slice(F.array_sort(
-        F.transform(F.slice("words", start + 1, WINDOW), lambda one: F.struct(one["count"], one["term"], one["place"]))), 1, RAREST))))
-    anchors = small(stored(ordered.select("item", "length", F.explode(rarest).alias("one")).select("item", "length", "one.term", "one.place"), "anchors"))
-    return postings.join(anchors, "term").groupBy("item", "row", (F.col("at") - F.col("place")).alias("shift")) \
-        .agg(F.count("*").alias("n"), F.first("length").alias("length")).where(F.col("n") >= F.least(F.col("length"), F.lit(RAREST))).select("item", "row", "shift")
+
+    def rarest(words: Column, n: Column | int) -> Column:
+        return F.slice(F.array_sort(F.transform(words, lambda one: F.struct(one["count"], one["term"], one["place"]))), 1, n)
+
+    windows = F.transform(F.sequence(F.lit(0), F.greatest(F.col("length") - WINDOW, F.lit(0))), lambda start: rarest(F.slice("words", start + 1, WINDOW), RAREST))
+    missing = F.col("length") - F.ceil(NEAR_SHARE * F.col("length")).cast("int")
+    chosen = F.array_union(F.flatten(windows), rarest(F.col("words"), missing + LEAST_NEAR))
+    anchors = small(stored(ordered.select("item", "length", F.explode(chosen).alias("one")).select("item", "length", "one.term", "one.place"), "anchors"))
+
+    by_shift = Window.partitionBy("item", "row").orderBy("shift", "place")
+    agreed = (F.col("length") == 1) | (F.lag("shift").over(by_shift) == F.col("shift")) | (F.lead("shift").over(by_shift) == F.col("shift"))
+    begins = F.lead("shift", LEAST_NEAR - 1).over(by_shift) - F.col("shift") <= F.col("length")
+    shifts = postings.join(anchors, "term").select("item", "row", "length", "place", (F.col("at") - F.col("place")).alias("shift"))
+    close = F.max("begins").over(by_shift.rowsBetween(1 - LEAST_NEAR, 0))
+    return shifts.select("*", F.coalesce(agreed, F.lit(False)).alias("agreed"), F.coalesce(begins, F.lit(False)).alias("begins")) \
+        .withColumn("close", close).where("agreed or close").select("item", "row", "shift").distinct()
 
 
 def matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -89,15 +103,37 @@ def matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
     judged = stored(placed.withColumn("covered", covered), "placed")
     exact = judged.where(F.size("covered") > 0).select(
         "row", "item", "name", F.lit("phrase").alias("kind"), F.transform("covered", lambda place: place + F.col("shift")).alias("places"))
-    # after a small edit, the rest of an item stands under another shift close by
-    scattered = judged.where(F.size("placed") >= LEAST_NEAR).groupBy("row", "item", "name", "length").agg(
-        F.max(F.size("covered")).alias("exact"), (F.max("shift") - F.min("shift")).alias("spread"),
-        F.array_distinct(F.flatten(F.collect_list("placed"))).alias("placed"), F.min("shift").alias("shift"))
-    near = scattered.where((F.col("exact") == 0) & (F.col("spread") <= F.col("length")) & (F.size("placed") >= NEAR_SHARE * F.col("length"))).select(
-        "row", "item", "name", F.lit("near").alias("kind"), F.transform("placed", lambda place: place + F.col("shift")).alias("places"))
+    # after a small edit, the rest of an item stands under another shift close by; every such neighbourhood is judged
+    there = Window.partitionBy("row", "item")
+    # as shares of the item's length, half a word more against rounding
+    close = there.orderBy(F.col("shift") / (F.col("length") + 0.5)).rangeBetween(0, 1)
+    scattered = judged.withColumn("exact", F.max(F.size("covered")).over(there)).where((F.col("exact") == 0) & (F.size("placed") >= LEAST_NEAR)) \
+        .withColumn("group", F.collect_list(F.struct("shift", "placed")).over(close))
+    least = NEAR_SHARE * F.col("length")
+    points = F.flatten(F.transform("group", lambda one: F.transform(one["placed"], lambda place: F.struct(place.alias("place"), (-place - one["shift"]).alias("back")))))
+    whole = F.when(F.size(F.array_distinct(F.flatten("group.placed"))) >= least, in_order(F.array_sort(points)) >= least)
+    places = F.transform(points, lambda one: -one["back"])
+    near = scattered.where(whole).groupBy("row", "item", "name").agg(F.array_distinct(F.flatten(F.collect_list(places))).alias("places")) \
+        .select("row", "item", "name", F.lit("near").alias("kind"), "places")
     return exact.union(near)
 
 
+def in_order(points: Column) -> Column:
+    """How many words of an item stand in its own order in the document, each used once.
+
+    ``points`` are sorted structs of the place in the item and the negative
+    place in the document.  The state holds, for every number of words, the
+    first place in the document by which so many can stand in order.
+    """
+
+    def extend(ends: Column, point: Column) -> Column:
+        at = -point["back"]
+        fewer = F.size(F.filter(ends, lambda end: end < at))
+        return F.concat(F.slice(ends, 1, fewer), F.array(at), F.slice(ends, fewer + 2, F.size(ends)))
+
+    return F.size(F.aggregate(points, F.expr("cast(array() as array<bigint>)"), lambda ends, point: extend(ends, point).cast("array<bigint>")))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document row: ``doc_id``, ``text_hash``, ``n_words``, the words hit by exact matches
     (``n_hit``), the items matched exactly (``items``, sorted) and those only nearly (``near_items``).

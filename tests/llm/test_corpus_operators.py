@@ -174,6 +174,17 @@ def test_contamination_equals_a_window_search(spark):
     assert clean.columns == docs.columns and clean.count() == sum(row.n_hit == 0 for row in rows)
 
 
+def test_edited_benchmark_items_are_near_matches(spark):
+    item = "amber birch cedar dune ember fjord grove heath islet jetty".split()  # made up, as are its edited copies
+    replaced = [item[:k] + ["other"] + item[k + 1:] for k in range(10)]
+    inserted = [item[:k] + ["more"] + item[k:] for k in range(3, 8)]
+    twice = replaced[4] + ["filler"] * 50 + replaced[5]
+    texts = [" ".join(words) for words in [*replaced, *inserted, twice, item[:5], item[:3] + ["filler"] * 50 + item[3:6] + ["filler"] * 50 + item[6:]]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = decontamination.contamination(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {row.doc_id for row in rows if row.near_items} == set(range(16)) and not any(row["items"] for row in rows)
+
+
 def test_large_join_sides_give_the_same_contamination(spark, monkeypatch):
     docs, benchmark = documents(spark, ODD), spark.createDataFrame([(1, PROSE[:200])], "item_id long, text string")
     wanted = sorted(map(str, decontamination.contamination(docs, benchmark).collect()))
