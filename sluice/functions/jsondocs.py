@@ -8,25 +8,52 @@ canonical form that ignores key order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JSON_TYPES = ("string", "integer", "decimal", "boolean", "null", "object", "array")
 
 
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Lets expressions analysed inside read objects that repeat a key; the last value counts."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parse_document(text: Column) -> Column:
     """The text as one JSON document (VARIANT), or null if it is anything else.
 
-    Spark's parser stops at the end of the first value.  Standing in an array
-    before a last element, a text with anything behind its value is malformed.
+    Spark's parser stops at the end of the first value.  So the text stands in
+    an array before its own hash: with anything behind its value, the hash is not the second and last element.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    end = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == end) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+def json_struct(text: Column, fields: str) -> Column:
+    """The ``fields`` (``"user STRING, age INT"``) of a text that is exactly one JSON object; null for any other text.
+
+    The text is parsed once, in an array before an object that holds its hash, for the reason given above.
+    """
+    end = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end of text":'), end.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, `end of text` BIGINT>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    names = [field.split()[0] for field in fields.split(",")]
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["end of text"] == end)
+    return F.when(whole & F.get(parsed, F.lit(0)).isNotNull(), F.struct(*[F.get(parsed, F.lit(0))[name].alias(name) for name in names]))
+
+
 def json_type(schema_text: Column) -> Column:
     """Map a ``schema_of_variant`` string to a JSON type name.
 
@@ -58,16 +85,19 @@ def object_items(df: DataFrame, text_col: str, keep: list[str] | None = None) ->
     Rows whose text is not a JSON object are dropped.
     """
     keep = keep or []
-    # VARIANT forgets that 1.0 is not written as an integer; the map keeps the numbers' text
-    written = F.from_json(F.col(text_col), "map<string,string>")
-    objects = (df.select(*keep, parse_document(F.col(text_col)).alias("_doc"), written.alias("_written"))
-               .where(F.schema_of_variant(F.col("_doc")).startswith("OBJECT")))
+    # VARIANT forgets how a number was written; the map keeps its text
+    written = F.map_entries(F.from_json(F.col(text_col), "map<string,string>"))
+    with repeated_keys(df.sparkSession):
+        objects = (df.select(*keep, parse_document(F.col(text_col)).alias("_doc"), written.alias("_written"))
+                   .where(F.schema_of_variant(F.col("_doc")).startswith("OBJECT")))
     items = objects.select(*keep, "_written", F.explode(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"))
                            .alias("key", "_v"))
     kind = json_type(F.schema_of_variant(F.col("_v")))
-    kind = F.when((kind == "integer") & F.element_at("_written", F.col("key")).rlike("[.eE]"), "decimal").otherwise(kind)
-    return items.select(*keep, "key", kind.alias("json_type"), "_v").select(
-        *keep, "key", "json_type", canonical_value(F.col("_v"), F.col("json_type")).alias("canonical"))
+    number = F.element_at(F.filter("_written", lambda entry: entry["key"] == F.col("key")), -1)["value"]
+    kind = F.when(kind.isin("integer", "decimal"), F.when(number.rlike(r"^-?\d+$"), "integer").otherwise("decimal")).otherwise(kind)
+    canonical = F.coalesce(canonical_value(F.col("_v"), F.col("json_type")), F.col("_number"))  # beyond 38 digits only the text is exact
+    return items.select(*keep, "key", kind.alias("json_type"), "_v", number.alias("_number")).select(
+        *keep, "key", "json_type", canonical.alias("canonical"))
 
 
 def profile_json(df: DataFrame, text_col: str) -> DataFrame:
@@ -96,7 +126,8 @@ def shred_json(df: DataFrame, text_col: str, fields: Mapping[str, tuple[str, str
     """
     keep = keep or []
     doc = parse_document(F.col(text_col))
-    parsed = df.select(*keep, doc.alias("_doc"), F.col(text_col).isNull().alias("_null"))
+    with repeated_keys(df.sparkSession):
+        parsed = df.select(*keep, doc.alias("_doc"), F.col(text_col).isNull().alias("_null"))
     cols = []
     for name, (path, kind) in fields.items():
         v = F.try_variant_get(F.col("_doc"), path, "variant")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from sluice.functions.jsondocs import parse_document
+from sluice.functions.jsondocs import json_struct
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "raw_value", "reason"]
 
@@ -105,7 +105,7 @@ def apply_schema(df: DataFrame, schema: StructType | Sequence[tuple[str, DataTyp
     return df.select(*[F.col(n).try_cast(t).alias(n) for n, t in items])
 
 
-def parse_json_records(df: DataFrame, schema: StructType | str, value_col: str = "value",
+def parse_json_records(df: DataFrame, schema: str, value_col: str = "value",
                        into: str = "data") -> DataFrame:
     """Parse JSON payloads against a fixed schema into struct column ``into``.
 
@@ -115,11 +115,6 @@ def parse_json_records(df: DataFrame, schema: StructType | str, value_col: str =
     return df.withColumn(into, json_struct(F.col(value_col), schema))
 
 
-def json_struct(text: Column, schema: StructType | str) -> Column:
-    """The fields of a text that is exactly one JSON document; null for any other text."""
-    return F.from_json(F.when(parse_document(text).isNotNull(), text), schema, {"allowSingleQuotes": "false"})
-
-
 def flatten_struct(df: DataFrame, column: str = "data") -> DataFrame:
     """Lift the fields of struct ``column`` to top-level columns."""
     others = [c for c in df.columns if c != column]

@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.jsondocs import profile_json
-from sluice.functions.records import decode_records, json_struct, parse_delimited, split_fields, utf8_text
+from sluice.functions.jsondocs import json_struct, profile_json
+from sluice.functions.records import decode_records, parse_delimited, split_fields, utf8_text
 from sluice.operators.keyed_store import KeyedStore
 from sluice.operators.topic_stats import consumer_lag, key_skew_top
 from sluice.plans.common import record_log

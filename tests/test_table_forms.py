@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.jsondocs import profile_json, shred_json
-from sluice.functions.records import json_struct
+from sluice.functions.jsondocs import json_struct
 from sluice.plans import changes, ingest, messages, requests, topics
 from sluice.sources import archives
 from sluice.streaming.sinks import layout_files
