@@ -301,7 +301,7 @@ def deduce_templates(pages: DataFrame, url_column: str, html_column: str) -> Dat
     first = [F.first(name).alias(name) for name in ("around", "is_text")]
     sums = [F.sum(name).alias(name) for name in ("mark", "pages", "plain", "titles")]
     tokens = stored(held.mapInArrow(_tokens, TOKEN_SCHEMA).groupBy("host", "token").agg(*first, F.bool_or("article").alias("article"), *sums), "page-tokens")
-    sizes = tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("all_pages"))
+    sizes = small(stored(tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("all_pages")), "host-sizes"))
     # at most a few times as many tokens as an average page of the host has
     common = tokens.join(sizes, "host").where(F.col("pages") >= COMMON * F.col("all_pages"))
     template = common.groupBy("host").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
