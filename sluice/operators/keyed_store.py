@@ -1,13 +1,11 @@
 """A stored keyed table that takes upserts and deletes in place.
 
-The table is Parquet partitioned by ``bucket = pmod(xxhash64(keys), buckets)``.
-A merge reduces the incoming changes to the latest per key, reads only the
-buckets they touch (partition pruning), keeps per key the row with the
-larger order, and rewrites just those buckets with dynamic partition
-overwrite.  Deletes are kept as tombstone rows (``deleted = true``) so that a
-late or replayed older change can never resurrect a key deleted by a newer
-one.  Merging the same changes twice gives the same table, so a replayed
-micro-batch is harmless.
+Rows lie in hash buckets of their keys.  A merge reduces the incoming changes to the
+latest per key, reads only the buckets they touch, keeps per key the row with the larger
+order, and replaces just those buckets.  Deletes are kept as tombstone rows
+(``deleted = true``) so that a late or replayed older change can never resurrect a key
+deleted by a newer one.  Merging the same changes twice gives the same table, so a
+replayed micro-batch is harmless, and a merge that fails changes nothing.
 """
 
 from __future__ import annotations
@@ -16,85 +14,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from sluice.session import shared_root
+from sluice.operators.cell_store import CELL, CellStore
 
 
 class KeyedStore:
-    """Upsert target at ``path``; optionally registered as catalog ``table``."""
+    """Upsert target at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 buckets: int = 16, table: str | None = None):
-        self.spark = spark
-        self.path = path
+    ``schema`` lists the columns of the changes: keys, order, payload and
+    ``deleted BOOLEAN``.  ``buckets`` is a matter of size, a few hundred MB in
+    each, and must stay the same for as long as the table lives.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str], buckets: int = 16):
+        self.cells = CellStore(spark, path, schema)
         self.keys = list(keys)
         self.order = list(order)
         self.buckets = buckets
-        self.table = table
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _existing(self, schema) -> DataFrame | None:
-        if self.table is not None and self.spark.catalog.tableExists(self.table):
-            self.spark.catalog.refreshTable(self.table)
-            return self.spark.table(self.table)
-        if self.table is None:
-            try:
-                return self.spark.read.schema(schema).parquet(self.path)
-            except AnalysisException:
-                return None
-        return None
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        order = F.struct(*[F.col(c) for c in self.order])
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in rows.columns]), order).alias("_r")).select("_r.*")
 
-    def rows(self) -> DataFrame:
-        """All stored rows, tombstones included."""
-        if self.table is not None:
-            self.spark.catalog.refreshTable(self.table)
-            return self.spark.table(self.table)
-        return self.spark.read.parquet(self.path)
+    def merge(self, changes: DataFrame) -> None:
+        """Apply changes to the buckets of their keys."""
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in self.keys]), F.lit(self.buckets))
+        latest = self._latest(changes.select(*self.cells.schema.fieldNames())).withColumn(CELL, bucket)
+        touched = [row[0] for row in latest.select(CELL).distinct().collect()]
+        self.cells.replace(self._latest(self.cells.read(touched).unionByName(latest)))
 
     def current(self) -> DataFrame:
         """Present rows (no tombstones), without the bookkeeping columns."""
-        rows = self.rows()
-        return rows.where(~F.col("deleted")).drop("deleted", "bucket")
-
-    def merge(self, changes: DataFrame) -> None:
-        """Merge changes (columns: keys, order, payload and ``deleted``)."""
-        spark = self.spark
-        if shared_root(spark) and not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_root(spark))
-        cols = changes.columns
-        order = F.struct(*[F.col(c) for c in self.order])
-        latest = (changes.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
-                  .select("_r.*").withColumn("bucket", self._bucket()))
-        schema = latest.schema
-        existing = self._existing(schema)
-        if existing is not None:
-            touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-            old = existing.where(F.col("bucket").isin(touched)).select(*schema.fieldNames())
-            union = old.unionByName(latest)
-            merged = (union.groupBy(*self.keys)
-                      .agg(F.max_by(F.struct(*[F.col(c) for c in schema.fieldNames()]), order).alias("_r"))
-                      .select("_r.*"))
-            # Cut the lineage from the files about to be replaced.
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = latest
-        out = merged.repartition("bucket")
-        if self.table is not None:
-            if not spark.catalog.tableExists(self.table):
-                (out.write.format("parquet").partitionBy("bucket").option("path", self.path)
-                 .saveAsTable(self.table))
-            else:
-                # Replace only the touched buckets.
-                setting = "spark.sql.sources.partitionOverwriteMode"
-                before = spark.conf.get(setting)
-                spark.conf.set(setting, "dynamic")
-                try:
-                    out.select(*self.spark.table(self.table).columns).write.insertInto(self.table, overwrite=True)
-                finally:
-                    spark.conf.set(setting, before)
-        else:
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.path))
+        return self.cells.read().where(~F.col("deleted")).drop("deleted", CELL)

@@ -251,7 +251,7 @@ def latest_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the latest parsed profile per user from ``topic1`` into a keyed
     table, one merge per micro-batch."""
     run = run_folder(spark, "latest_user_profile")
-    store = KeyedStore(spark, f"{run}/profiles", keys=["user"], order=["timestamp", "partition", "offset"])
+    store = KeyedStore(spark, f"{run}/profiles", "user STRING, age INT, timestamp TIMESTAMP, partition INT, offset BIGINT, deleted BOOLEAN", keys=["user"], order=["timestamp", "partition", "offset"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.withColumn("_p", json_struct(utf8_text("value"), PROFILE_SCHEMA))

@@ -54,6 +54,9 @@ ENVELOPE = StructType(
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+# What a micro-batch reads at most, unless it is a single file.
+BATCH_BYTES = 16 << 30
+
 EARLIEST = -2
 LATEST = -1
 
@@ -108,7 +111,8 @@ class FileTransport:
 
     ``record_log`` points the transport at envelope files of many topics
     (``glob`` picks the files, or folders of files, below the root); such a
-    transport is read only.  ``max_files_per_trigger`` caps the files one micro-batch reads.
+    transport is read only.  ``max_files_per_trigger`` caps the files one micro-batch reads,
+    in place of ``BATCH_BYTES``.
     """
 
     def __init__(self, root: str, record_log_glob: str | None = None,
@@ -130,6 +134,8 @@ class FileTransport:
         reader = reader.schema(ENVELOPE).format("parquet")
         if streaming and self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        elif streaming:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         if self.record_log_glob is not None:
             df = reader.load(f"{self.root}/{self.record_log_glob}")
             return df if topics is None else df.where(F.col("topic").isin(topics))
