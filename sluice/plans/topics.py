@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.jsondocs import json_struct, profile_json
 from sluice.functions.records import decode_records, parse_delimited, split_fields, utf8_text
+from sluice.operators.counters import RANGE_SECONDS, RunningCounter
 from sluice.operators.keyed_store import KeyedStore
 from sluice.operators.topic_stats import consumer_lag, key_skew_top
 from sluice.plans.common import record_log
@@ -22,7 +23,7 @@ from sluice.streaming.offsets import for_each_batch, merged_ledger, offset_range
 from sluice.streaming.routing import route_topics, union_topics
 from sluice.streaming.runner import AVAILABLE_NOW, run_stream
 from sluice.streaming.sinks import write_each, write_parquet, write_text_json
-from sluice.streaming.state import deduplicate_stream, running_counter as counter_stream
+from sluice.streaming.state import deduplicate_stream
 
 
 def _drain(writer, name=None):
@@ -237,14 +238,15 @@ def stream_dedup_within_watermark(spark: SparkSession, tables_dir: str, delay: s
     return spark.read.parquet(f"{run}/out")
 
 
-def running_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_counter(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                    range_seconds: int = RANGE_SECONDS) -> DataFrame:
     """A durable per-key counter over all topics' records, with the value
     before and after each increment."""
     run = run_folder(spark, "running_counter")
-    log = record_log(tables_dir)
-    counted = counter_stream(read_topic(spark, log, None, starting="earliest"))
-    _drain(write_parquet(counted, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("key", "topic", "partition", "offset", "before", "after")
+    counter = RunningCounter(spark, f"{run}/counter", range_seconds)
+    stream = read_topic(spark, record_log(tables_dir, max_files_per_trigger), None, starting="earliest")
+    _drain(for_each_batch(stream, lambda batch, batch_id: counter.add(batch), f"{run}/checkpoint"))
+    return counter.increments().select(utf8_text("key").alias("key"), "topic", "partition", "offset", "before", "after")
 
 
 def latest_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,27 +1,10 @@
-"""Stateful stream operators: de-duplication, durable counters and keyed upserts.
-
-State lives in the query's checkpoint, so it survives restarts and lost
-executors.  Rows reach a state function unordered within a micro-batch, so
-each function sorts its rows and remembers the last order it applied.
-"""
+"""De-duplication of streams.  Its state lives in the query's checkpoint, so it survives restarts and lost executors."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -37,72 +20,3 @@ def deduplicate_stream(df: DataFrame, keys: Sequence[str] = RECORD_ID, event_tim
     if event_time and delay:
         return df.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
     return df.dropDuplicates(list(keys))
-
-
-COUNTER_OUTPUT = StructType([
-    StructField("key", StringType()),
-    StructField("topic", StringType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("before", LongType()),
-    StructField("after", LongType()),
-    StructField("out_of_order", BooleanType()),
-])
-
-COUNTER_STATE = StructType([
-    StructField("count", LongType()),
-    StructField("last_ts", TimestampType()),
-    StructField("last_topic", StringType()),
-    StructField("last_partition", IntegerType()),
-    StructField("last_offset", LongType()),
-])
-
-
-def _count_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "topic", "partition", "offset"], kind="mergesort", ignore_index=True)
-    if state.exists:
-        count, last_ts, last_topic, last_partition, last_offset = state.get
-        last = (pd.Timestamp(last_ts), last_topic, last_partition, last_offset)
-    else:
-        count, last = 0, None
-    n = len(rows)
-    before = pd.Series(range(count, count + n), dtype="int64")
-    if last is None:
-        late = pd.Series([False] * n)
-    else:
-        late = pd.Series([
-            (pd.Timestamp(t), tp, p, o) < last
-            for t, tp, p, o in zip(rows["timestamp"], rows["topic"], rows["partition"], rows["offset"])
-        ])
-    tail = rows.iloc[-1]
-    newest = (pd.Timestamp(tail["timestamp"]), tail["topic"], int(tail["partition"]), int(tail["offset"]))
-    if last is not None and last > newest:
-        newest = last
-    state.update((count + n, newest[0].to_pydatetime(), newest[1], newest[2], newest[3]))
-    key_bytes = key[0]
-    text = bytes(key_bytes).decode("utf-8", "replace") if key_bytes is not None else None
-    yield pd.DataFrame({
-        "key": [text] * n,
-        "topic": rows["topic"],
-        "partition": rows["partition"].astype("int32"),
-        "offset": rows["offset"].astype("int64"),
-        "before": before,
-        "after": before + 1,
-        "out_of_order": late,
-    })
-
-
-def running_counter(records: DataFrame, key: str = "key") -> DataFrame:
-    """A durable counter per key over a record stream.
-
-    Each distinct record ``(topic, partition, offset)`` with a non-null key is
-    one increment; increments are ordered by ``(timestamp, topic, partition,
-    offset)``.  Emits ``before`` and ``after`` for every increment and flags
-    records that reach their key after a later one was counted.
-    """
-    rows = deduplicate_stream(records.where(F.col(key).isNotNull()))
-    return (rows.select(F.col(key).alias("_k"), "timestamp", "topic", "partition", "offset")
-            .groupBy("_k")
-            .applyInPandasWithState(_count_key, COUNTER_OUTPUT, COUNTER_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))

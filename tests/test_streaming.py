@@ -1,8 +1,10 @@
+import datetime as dt
 import json
 import os
 
 import pyarrow.parquet as pq
 
+from sluice.operators.counters import RunningCounter
 from sluice.plans import ingest, topics
 
 
@@ -50,22 +52,37 @@ def test_table_replay_doubles_nothing(spark, small):
     assert replayed == by_name
 
 
-def test_running_counter_equals_ordered_count(spark, small):
-    rows = pq.read_table(os.path.join(small, "topic_records.parquet")).to_pylist()
-    distinct = {}
-    for r in rows:
-        if r["key"] is not None:
-            distinct[(r["topic"], r["partition"], r["offset"])] = r
-    per_key = {}
-    for rec in sorted(distinct.values(), key=lambda r: (r["timestamp"], r["topic"], r["partition"], r["offset"])):
-        per_key.setdefault(rec["key"], []).append(rec)
-    want = {}
-    for key, recs in per_key.items():
-        for i, rec in enumerate(recs):
-            want[(rec["topic"], rec["partition"], rec["offset"])] = (key.decode("utf-8", "replace"), i, i + 1)
-    got = {(r["topic"], r["partition"], r["offset"]): (r["key"], r["before"], r["after"])
-           for r in topics.running_counter(spark, small).collect()}
-    assert got == want
+def _plain_counts(folder):
+    """(topic, partition, offset) -> key, before, after by counting each key's distinct records in order."""
+    rows = pq.read_table(os.path.join(folder, "topic_records.parquet")).to_pylist()
+    distinct = {(r["topic"], r["partition"], r["offset"]): r for r in rows if r["key"] is not None}
+    counts, want = {}, {}
+    for record, row in sorted(distinct.items(), key=lambda item: (item[1]["timestamp"], item[0])):
+        before = counts.get(row["key"], 0)
+        counts[row["key"]] = before + 1
+        want[record] = (row["key"].decode("utf-8", "replace"), before, before + 1)
+    return want
+
+
+def test_running_counter_is_the_same_for_one_batch_and_for_six_with_late_records(spark, odd, tmp_path):
+    # dealt out over six files, most records arrive after later ones
+    spark.read.parquet(os.path.join(odd, "topic_records.parquet")).repartition(6).write.parquet(str(tmp_path / "topic_records.parquet"))
+    want = _plain_counts(odd)
+    for found in (topics.running_counter(spark, odd), topics.running_counter(spark, str(tmp_path), max_files_per_trigger=1, range_seconds=5 * 86400)):
+        assert {(r["topic"], r["partition"], r["offset"]): (r["key"], r["before"], r["after"]) for r in found.collect()} == want
+
+
+def test_counter_marks_late_records_and_takes_replays(spark, tmp_path):
+    schema = "key BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    at = [dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour) for hour in range(100)]
+    first = [(b"k", "t", 0, n, at[n]) for n in (0, 30, 60, 90)] + [(None, "t", 0, 5, at[5])]
+    second = [(b"k", "t", 0, n, at[n]) for n in (99, 10, 60)] + [(b"new", "t", 0, 1, at[1])]
+    counter = RunningCounter(spark, str(tmp_path / "counter"))
+    for rows in (first, second, second):
+        counter.add(spark.createDataFrame(rows, schema))
+    found = [(bytes(r.key), r.offset, r.late, r.before) for r in counter.increments().orderBy("key", "timestamp").collect()]
+    assert found == [(b"k", 0, False, 0), (b"k", 10, True, 1), (b"k", 30, False, 2), (b"k", 60, False, 3), (b"k", 90, False, 4), (b"k", 99, False, 5),
+                     (b"new", 1, False, 0)]
 
 
 def test_dedup_keeps_one_row_per_record(spark, odd):
