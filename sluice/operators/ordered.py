@@ -92,3 +92,18 @@ def previous_values(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
     out.append(F.when(F.col("_first_in_bucket"), F.col("_carry").isNotNull())
                .otherwise(F.lit(True)).alias("has_prev"))
     return joined.select(*out)
+
+
+def last_values(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: str, name: str,
+                buckets: int | None = None) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the group up to and including each row."""
+    b = _buckets(df, by, order, buckets)
+    local = Window.partitionBy("_bucket", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    known = b.withColumn("_known", F.last(value, ignorenulls=True).over(local))
+    keys = [f"_key{i}" for i in range(len(by))]
+    ends = b.groupBy(F.col("_bucket").alias("_sbucket"), *[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_row"))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_sbucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_sbucket", *keys, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    cond = [F.col("_bucket") == F.col("_sbucket")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
+    return known.join(carried, cond, "inner").select(*df.columns, F.coalesce("_known", "_carried").alias(name))

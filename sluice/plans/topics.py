@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.jsondocs import json_struct, profile_json
 from sluice.functions.records import decode_records, parse_delimited, split_fields, utf8_text
+from sluice.operators.as_of import as_of_join
 from sluice.operators.counters import RANGE_SECONDS, RunningCounter
 from sluice.operators.keyed_store import KeyedStore
 from sluice.operators.topic_stats import consumer_lag, key_skew_top
@@ -267,6 +268,16 @@ def latest_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.current().select("user", "age", "timestamp")
 
 
+def enrich_records_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of ``in`` with its user's profile from ``topic1`` as it was known at the record's time."""
+    records = load_table(spark, tables_dir, "topic_records").select("topic", "partition", "offset", "key", "value", "timestamp")
+    facts = records.where(F.col("topic") == "in").select("partition", "offset", utf8_text("key").alias("key"), "timestamp")
+    parsed = records.where(F.col("topic") == "topic1").select("partition", "offset", "timestamp", json_struct(utf8_text("value"), PROFILE_SCHEMA).alias("p"))
+    profiles = parsed.where(F.col("p.user").isNotNull()).select(F.col("p.user").alias("key"), F.col("p.age").alias("age"), "timestamp", "partition", "offset")
+    found = as_of_join(facts.dropDuplicates(["partition", "offset"]), profiles, "key", "timestamp", ["partition", "offset"], "profile")
+    return found.select("partition", "offset", "key", F.col("profile.age").alias("age"), F.col("profile.timestamp").alias("profile_time"))
+
+
 # -- reports -----------------------------------------------------------------
 
 def topic_key_skew_top(spark: SparkSession, tables_dir: str) -> DataFrame:
