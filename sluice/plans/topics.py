@@ -15,6 +15,7 @@ from sluice.functions.records import decode_records, parse_delimited, split_fiel
 from sluice.operators.as_of import as_of_join
 from sluice.operators.counters import RANGE_SECONDS, RunningCounter
 from sluice.operators.keyed_store import KeyedStore
+from sluice.operators.topic_archive import TopicArchive
 from sluice.operators.topic_stats import consumer_lag, key_skew_top
 from sluice.plans.common import record_log
 from sluice.plans.ingest import PROFILE_SCHEMA
@@ -278,6 +279,20 @@ def enrich_records_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("partition", "offset", "key", F.col("profile.age").alias("age"), F.col("profile.timestamp").alias("profile_time"))
 
 
+def compact_topic_archive(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive all topics' raw records in micro-batches, then rewrite every day in few files without redelivered copies.
+
+    Reports per topic and day how many rows there were before, and what the rewritten archive holds.
+    """
+    run = run_folder(spark, "compact_topic_archive")
+    archive = TopicArchive(spark, f"{run}/archive")
+    _drain(for_each_batch(read_topic(spark, record_log(tables_dir, max_files_per_trigger), None, starting="earliest"), archive.append, f"{run}/checkpoint"))
+    archive.report().select("topic", "day", F.col("records").alias("rows_before")).write.parquet(f"{run}/before")
+    archive.compact()
+    return spark.read.parquet(f"{run}/before").join(archive.report(), ["topic", "day"]).select(
+        "topic", "day", "rows_before", "records", "value_bytes", "files")
+
+
 # -- reports -----------------------------------------------------------------
 
 def topic_key_skew_top(spark: SparkSession, tables_dir: str) -> DataFrame:
