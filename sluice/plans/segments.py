@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.bits import bucket_of
 from sluice.operators import bitmap, bloom
+from sluice.operators.cell_store import CELL, CellStore
 from sluice.plans.common import utc
 from sluice.session import load_table, run_folder
 
 SEGMENT = "segment"
 # Adds before this moment form the first index; later adds update it.
 UPDATE_MOMENT = (2026, 2, 9)
+INDEX_CELLS = 64  # parts of a stored bitmap index
 
 
 def _adds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,41 +78,43 @@ def segment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bitmap_index_update(spark: SparkSession, tables_dir: str, moment=UPDATE_MOMENT) -> DataFrame:
-    """Store the index of early adds, then OR in the later adds in place."""
+    """Store the index of early adds, then OR in the later adds in place.
+
+    The stored index lies in cells of several buckets; only the cells that later adds touch are rewritten.
+    """
     run = run_folder(spark, "bitmap_index_update")
+    index = CellStore(spark, f"{run}/index", "segment STRING, bucket BIGINT, bitmap BINARY, members BIGINT")
     adds = _adds(spark, tables_dir)
-    cut = utc(*moment)
-    first = bitmap.build_bitmap_index(adds.where(F.col("ts") < cut), "member_id", [SEGMENT])
-    first.write.parquet(f"{run}/index/v0")
-    stored = spark.read.parquet(f"{run}/index/v0")
-    updated = bitmap.bitmap_add(stored, adds.where(F.col("ts") >= cut), "member_id", [SEGMENT])
-    updated.write.parquet(f"{run}/index/v1")
-    return spark.read.parquet(f"{run}/index/v1").select(SEGMENT, "bucket", "bitmap", "members")
+    cell = F.pmod(F.xxhash64("bucket"), F.lit(INDEX_CELLS)).alias(CELL)
+    index.replace(bitmap.build_bitmap_index(adds.where(F.col("ts") < utc(*moment)), "member_id", [SEGMENT]).select("*", cell))
+    later = adds.where((F.col("ts") >= utc(*moment)) & F.col("member_id").isNotNull())
+    touched = [row[0] for row in later.select(bucket_of(F.col("member_id")).alias("bucket")).select(cell).distinct().collect()]
+    index.replace(bitmap.bitmap_add(index.read(touched), later, "member_id", [SEGMENT]).select("*", cell))
+    return index.read().select(SEGMENT, "bucket", "bitmap", "members")
 
 
-def _bloom_of(spark: SparkSession, tables_dir: str, segment: str | None = None):
-    adds = _adds(spark, tables_dir)
+def _stored_bloom(spark: SparkSession, tables_dir: str, name: str, segment: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The Bloom filters of all segments, or of one, stored and read back."""
+    run, adds = run_folder(spark, name), _adds(spark, tables_dir)
     if segment is not None:
         adds = adds.where(F.col(SEGMENT) == segment)
-    return bloom.build_bloom_index(adds, "member_id", [SEGMENT], fpp=0.01)
+    sizes, blocks = bloom.build_bloom_index(adds, "member_id", [SEGMENT], fpp=0.01)
+    sizes.write.parquet(f"{run}/sizes")
+    blocks.write.parquet(f"{run}/blocks")
+    return spark.read.parquet(f"{run}/sizes"), spark.read.parquet(f"{run}/blocks")
 
 
 def build_bloom_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a Bloom filter per segment sized for 1% false positives."""
-    run = run_folder(spark, "build_bloom_filter")
-    sizes, buckets = _bloom_of(spark, tables_dir)
-    sizes.write.parquet(f"{run}/sizes")
-    buckets.write.parquet(f"{run}/buckets")
-    sizes, buckets = spark.read.parquet(f"{run}/sizes"), spark.read.parquet(f"{run}/buckets")
-    flat = bloom.filter_bytes(sizes, buckets, [SEGMENT])
-    return sizes.join(flat, SEGMENT).select(SEGMENT, F.col("members").cast("long"), "num_bits",
-                                            "num_hashes", "filter")
+    sizes, blocks = _stored_bloom(spark, tables_dir, "build_bloom_filter")
+    flat = bloom.filter_bytes(sizes, blocks, [SEGMENT])
+    return sizes.join(flat, SEGMENT).select(SEGMENT, F.col("members").cast("long"), "num_bits", "num_hashes", "filter")
 
 
 def bloom_prefilter(spark: SparkSession, tables_dir: str, segment: str = "vip") -> DataFrame:
-    """Requests whose user might be in ``segment`` by its Bloom filter."""
-    sizes, buckets = _bloom_of(spark, tables_dir, segment)
-    return bloom.bloom_semi_join(_requests(spark, tables_dir), sizes, buckets, "user_id")
+    """Requests whose user might be in ``segment`` by its stored Bloom filter."""
+    sizes, blocks = _stored_bloom(spark, tables_dir, "bloom_prefilter", segment)
+    return bloom.bloom_semi_join(_requests(spark, tables_dir), sizes, blocks, "user_id")
 
 
 def bloom_verified_join(spark: SparkSession, tables_dir: str, segment: str = "vip") -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from sluice.operators import bitmap, bloom
+from sluice.plans import segments
 
 
 def _ids(spark, ids, segment="s"):
@@ -79,3 +80,29 @@ def test_bloom_sizing_and_error_rate(spark):
     assert false_positive <= 0.02
     flat = bloom.filter_bytes(sizes, buckets, ["segment"]).first()["filter"]
     assert len(flat) == math.ceil(m / 8)
+    # the flat form holds the same bits: each block where its number says
+    for row in buckets.collect():
+        at = row.block * bloom.BLOCK_BYTES
+        assert bytes(flat[at: at + bloom.BLOCK_BYTES]).ljust(bloom.BLOCK_BYTES, b"\0") == bytes(row.bits)
+
+
+def test_bloom_error_rate_holds_for_small_and_large_filters(spark):
+    for n in (1, 40, 430, 20000):
+        keys = spark.range(n).select(F.xxhash64("id").alias("k"))
+        others = spark.range(n, n + 40000).select(F.xxhash64("id").alias("k"))
+        sizes, blocks = bloom.build_bloom_index(keys, "k")
+        assert bloom.bloom_semi_join(keys, sizes, blocks, "k").count() == n
+        assert bloom.bloom_semi_join(others, sizes, blocks, "k").count() <= 0.02 * 40000
+
+
+def test_updated_index_equals_a_full_build(spark, odd):
+    want = {(r.segment, r.bucket): (bytes(r.bitmap), r.members) for r in segments.build_bitmap_index(spark, odd).collect()}
+    found = segments.bitmap_index_update(spark, odd).collect()
+    assert {(r.segment, r.bucket): (bytes(r.bitmap), r.members) for r in found} == want and len(found) == len(want)
+
+
+def test_prefilter_keeps_members_and_few_others(spark, odd):
+    exact = {r.request_id for r in segments.bitmap_semi_join(spark, odd).collect()}
+    passed = {r.request_id for r in segments.bloom_prefilter(spark, odd).collect()}
+    assert exact <= passed
+    assert {r.request_id for r in segments.bloom_verified_join(spark, odd).collect()} == exact
