@@ -15,8 +15,9 @@ side by table look-up.  The files lie wherever Spark can write.
 
 from __future__ import annotations
 
+import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.common import stored
-from sluice.llm.word_ids import binaries, encode_texts
+from sluice.llm.word_ids import WordTable, binaries, blocks
 from sluice.session import load_table, run_folder
 
+WIDE = "<u4"  # the type of packed token ids, unless a narrower one holds them all
 LONGEST_CODE = 16  # bits; also the index of the decoding table
 STRIDE = 512  # tokens between checkpoints
 ENCODED_WORDS = 10_000  # words encoded at a time, which bounds the tokenizer's memory
@@ -115,21 +117,25 @@ def decoding_table(lengths: np.ndarray) -> np.ndarray:
     return table
 
 
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each token id occurs in a task's rows."""
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for packed in batch.column(0):
-            found = np.bincount(np.frombuffer(packed.as_buffer(), "<u4")) if packed.is_valid else counts[:0]
-            if len(found) > len(counts):
-                counts = np.concatenate((counts, np.zeros(len(found) - len(counts), np.int64)))
-            counts[: len(found)] += found
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["token", "n"])
+def count_ids(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts how often each token id occurs in a task's rows."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for some in blocks(batch.column(0)):
+                found = np.bincount(np.frombuffer(b"".join(packed.as_buffer() for packed in some if packed.is_valid), kind))
+                if len(found) > len(counts):
+                    counts = np.concatenate((counts, np.zeros(len(found) - len(counts), np.int64)))
+                counts[: len(found)] += found
+        ids = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["token", "n"])
+
+    return count
 
-def write_token_files(encoded: DataFrame, path: str, id_column: str = "doc_id", ids_column: str = "ids") -> None:
-    """Write tokenised documents (``ids_column``: packed little-endian unsigned 32-bit ids) to ``path``.
+
+def write_token_files(encoded: DataFrame, path: str, id_column: str = "doc_id", ids_column: str = "ids", kind: str = WIDE) -> None:
+    """Write tokenised documents to ``path``; ``ids_column`` holds their ids as packed little-endian unsigned integers of the type ``kind``.
 
     Documents follow one another in ascending order of their ids, null ids
     first; equal ids are ordered by their tokens.  A null or empty list of
@@ -138,7 +144,7 @@ def write_token_files(encoded: DataFrame, path: str, id_column: str = "doc_id",
     """
     spark = encoded.sparkSession
     tokens = stored(encoded.select(F.col(id_column).cast("long").alias("doc_id"), F.col(ids_column).alias("ids")), "tokens")
-    counts = tokens.select("ids").mapInArrow(count_ids, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = tokens.select("ids").mapInArrow(count_ids(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     rows = counts.collect()  # at most one row per id of the vocabulary
     totals = np.zeros(max((row.token for row in rows), default=0) + 1, dtype=np.int64)
     totals[[row.token for row in rows]] = [row.n for row in rows]
@@ -160,7 +166,7 @@ def write_token_files(encoded: DataFrame, path: str, id_column: str = "doc_id",
         docs, held, number = [], 0, 0
         for batch in batches:
             for doc, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(packed.as_buffer() if packed.is_valid else b"", "<u4")
+                ids = np.frombuffer(packed.as_buffer() if packed.is_valid else b"", kind)
                 docs.append((doc, ids))
                 held += len(ids)
                 if held >= BLOCK_TOKENS or len(docs) >= BLOCK_TOKENS:
@@ -204,46 +210,59 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def tokenizer_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | None = None):
+@functools.lru_cache(maxsize=2)
+def word_table(tokenizer_file: str) -> WordTable:
+    """The words that this process has encoded with a tokenizer."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        flat, sizes = [np.empty(0, np.int64)], []
+        for at in range(0, len(words), ENCODED_WORDS):
+            found = [encoding.ids for encoding in tokenizer.encode_batch_fast(words[at: at + ENCODED_WORDS], add_special_tokens=False)]
+            sizes += map(len, found)
+            flat.append(np.fromiter(chain.from_iterable(found), np.int64))
+        return np.concatenate(flat), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+    return WordTable(encode_words)
+
+
+def tokenizer_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | None = None, kind: str = WIDE):
     """A column function: text to packed token ids by a byte-level BPE file of the ``tokenizers`` library.
 
     Special tokens are neither added nor recognised in the text; ``end_id``,
-    if given, is appended to every document.
+    if given, is appended to every document.  ``kind`` is the type of the packed ids (see ``narrowest``).
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())  # as large as the vocabulary
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-
-        def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            flat, sizes = [np.empty(0, np.int64)], []
-            for at in range(0, len(words), ENCODED_WORDS):
-                found = [encoding.ids for encoding in tokenizer.encode_batch_fast(words[at: at + ENCODED_WORDS], add_special_tokens=False)]
-                sizes += map(len, found)
-                flat.append(np.fromiter(chain.from_iterable(found), np.int64))
-            return np.concatenate(flat), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-
-        packed = encode_texts(texts, encode_words)
+        packed = word_table(shared.value).encode(texts, kind)
         if end_id is None:
             return packed
-        end = pa.scalar(int(end_id).to_bytes(4, "little"), pa.binary())
+        end = pa.scalar(np.array(end_id, kind).tobytes(), pa.binary())
         return pc.binary_join_element_wise(packed, end, pa.scalar(b"", pa.binary()))
 
     return encode
 
 
+def narrowest(tokenizer_path: str) -> str:
+    """The narrowest type that holds all ids of a tokenizer."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 1 << 16 else WIDE
+
+
 def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
     """Write all documents as token files, read them back, and locate and check-sum every document in them.
 
     The tokenizer defaults to the byte-level BPE in the folder TOKENIZER_DIR.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs, folder = load_table(spark, tables_dir, "documents"), run_folder(spark, "token-files")
-    write_token_files(docs.select("doc_id", tokenizer_encoder(spark, path, end_id)(F.col("text")).alias("ids")), folder)
+    docs, folder, kind = load_table(spark, tables_dir, "documents"), run_folder(spark, "token-files"), narrowest(path)
+    write_token_files(docs.select("doc_id", tokenizer_encoder(spark, path, end_id, kind)(F.col("text")).alias("ids")), folder, kind=kind)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

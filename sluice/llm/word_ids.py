@@ -8,6 +8,7 @@ texts are then gathered from those results.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Texts are taken in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 16 << 20
 
+# Words whose ids a ``WordTable`` remembers before it starts anew, which bounds its memory.
+REMEMBERED_WORDS = 1 << 19
+
 # Encodes words: gives all their ids in one array, and where each word's ids begin and end.
 EncodeWords = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -72,3 +76,31 @@ def encode_texts(texts: pa.Array, encode_words: EncodeWords) -> pa.Array:
         ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum(words_to)]
         parts.append(binaries(ids.astype("<u4"), ends * 4))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
+class WordTable(Numbering):
+    """The ids of the words met so far.  Kept between calls, it encodes common words once in a worker's life."""
+
+    def __init__(self, encode_words: EncodeWords):
+        super().__init__()
+        self.encode_words, self.flat, self.bounds = encode_words, np.empty(0, np.int64), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array, kind: str) -> pa.Array:
+        """Each text's ids as little-endian unsigned integers of the type ``kind``; a null text has none."""
+        find, parts = regex.compile(SPLIT_PATTERN).findall, []
+        for block in blocks(texts):
+            if len(self) > REMEMBERED_WORDS:
+                self.clear()
+                self.flat, self.bounds = self.flat[:0], self.bounds[:1]
+            known, picks, words_to = len(self), [np.empty(0, np.int64)], []
+            for text in block.to_pylist():
+                found = find(text) if text else []
+                picks.append(np.fromiter(map(self.__getitem__, found), np.int64, len(found)))
+                words_to.append(len(found))
+            flat, bounds = self.encode_words(list(islice(self, known, None)))
+            self.bounds = np.concatenate((self.bounds, bounds[1:] + len(self.flat)))
+            self.flat = np.concatenate((self.flat, flat))
+            ids, sizes = gather(self.flat, self.bounds, np.concatenate(picks))
+            ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum(words_to)]
+            parts.append(binaries(ids.astype(kind), ends * np.dtype(kind).itemsize))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())

@@ -50,6 +50,20 @@ def test_bpe_equals_tiktoken_and_decodes(spark):
     assert byte_bpe.encode_documents(documents(spark, []), path).count() == 0
 
 
+def test_tokenizer_ids_equal_the_library(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = tokenizers.Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    assert token_files.narrowest(path) == "<u2"
+    texts = [*ODD, *ODD[::-1]]  # the second half meets words that are known by then
+    for kind in ("<u2", "<u4"):
+        encode = token_files.tokenizer_encoder(spark, path, 2, kind)
+        rows = documents(spark, texts).select("text", encode("text").alias("ids")).collect()
+        for row in rows:
+            assert np.frombuffer(row.ids, kind).tolist() == [*plain.encode(row.text or "", add_special_tokens=False).ids, 2]
+
+
 def test_token_files_give_back_every_document_in_order(spark, tmp_path):
     packed = [np.arange(n % 700, dtype="<u4") ** 2 % 5000 for n in range(40)]
     rows = [(39 - n, bytearray(ids.tobytes())) for n, ids in enumerate(packed)] + [(40, None)]
