@@ -7,7 +7,7 @@
 * ``blocks``: one row per block of whole documents with its file number
   ``part``, its number ``block`` in that file, the document ids, their token
   counts, the packed bits, and ``checkpoints``: the bit offset of every
-  512th token.
+  128th token.
 
 Any block can be read on its own, and its checkpoints are decoded side by
 side by table look-up.  The files lie wherever Spark can write.
@@ -33,7 +33,7 @@ from sluice.session import load_table, run_folder
 
 WIDE = "<u4"  # the type of packed token ids, unless a narrower one holds them all
 LONGEST_CODE = 16  # bits; also the index of the decoding table
-STRIDE = 512  # tokens between checkpoints
+STRIDE = 128  # tokens between checkpoints
 ENCODED_WORDS = 10_000  # words encoded at a time, which bounds the tokenizer's memory
 BLOCK_TOKENS = 1 << 18  # a block ends with the document that reaches this many
 
