@@ -90,13 +90,10 @@ def parse_delimited_records(batch: DataFrame, typed_id: bool):
     return good.select(*DELIMITED_FIELDS), bad
 
 
-def _write_batch_folder(rows: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
+def _write_batch_folder(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``<path>/batch_id=<n>``, replacing a
     failed attempt of the same batch, so a replay never doubles rows."""
-    w = rows.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{path}/batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def delimited_to_parquet_program(spark: SparkSession, transport, topic: str, run: str,
@@ -108,7 +105,9 @@ def delimited_to_parquet_program(spark: SparkSession, transport, topic: str, run
     def ingest(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_delimited_records(batch, typed_id=False)
         # A part may hold half the batch: several tasks write it, with a set number of files.
-        _write_batch_folder(layout_files(good, writer_tasks, by=["part"], split=FILES_PER_PART), f"{run}/out", batch_id, ["part"])
+        rows = layout_files(good, writer_tasks, by=["part"], split=FILES_PER_PART).withColumn("batch_id", F.lit(batch_id))
+        # Within a part each batch has its own folder, which a replay replaces.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch_id").parquet(f"{run}/out")
         _write_batch_folder(bad, f"{run}/quarantine", batch_id)
         track_offsets(offset_ranges(batch), batch_id, f"{run}/ledger")
 

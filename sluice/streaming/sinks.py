@@ -100,10 +100,15 @@ def replace_batch_partition(batch: DataFrame, table: str) -> None:
 
     For tables partitioned by a ``batch_id`` column: a replayed micro-batch
     rewrites exactly the partitions of its failed attempt, so replays never
-    double rows.  Sets dynamic partition overwrite on the batch's session.
+    double rows.
     """
-    batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    batch.write.insertInto(table, overwrite=True)
+    conf, setting = batch.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(setting)
+    conf.set(setting, "dynamic")
+    try:
+        batch.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(setting, before)
 
 
 class PrintWriter:
