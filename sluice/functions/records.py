@@ -99,10 +99,21 @@ def parse_delimited(df: DataFrame, names: Sequence[str], sep: str = ",", value_c
     return good, bad
 
 
-def apply_schema(df: DataFrame, schema: StructType | Sequence[tuple[str, DataType | str]]) -> DataFrame:
-    """Give columns their declared types with ``try_cast`` (bad values become null)."""
+def apply_schema(df: DataFrame, schema: StructType | Sequence[tuple[str, DataType | str]], on_error: str = "null"):
+    """Give columns their declared types; ``on_error`` decides about rows with values that do not fit.
+
+    ``"null"`` keeps them with nulls and ``"fail"`` raises.  ``"quarantine"`` returns the good rows, and the
+    bad ones as they were with the names of the columns at fault in ``reason``.
+    """
     items = [(f.name, f.dataType) for f in schema.fields] if isinstance(schema, StructType) else list(schema)
-    return df.select(*[F.col(n).try_cast(t).alias(n) for n, t in items])
+    typed = [F.col(n).try_cast(t).alias(n) for n, t in items]
+    if on_error == "null":
+        return df.select(*typed)
+    faults = F.concat_ws(",", *[F.when(F.col(n).isNotNull() & F.col(n).try_cast(t).isNull(), F.lit(n)) for n, t in items])
+    if on_error == "fail":
+        checked = F.when(faults == "", F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("values do not fit: "), faults)).isNull())
+        return df.where(checked).select(*typed)
+    return df.where(faults == "").select(*typed), df.where(faults != "").select("*", faults.alias("reason"))
 
 
 def parse_json_records(df: DataFrame, schema: str, value_col: str = "value",

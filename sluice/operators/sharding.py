@@ -80,12 +80,11 @@ def plan_rebalance(key_counts: DataFrame, key: str, nodes: DataFrame, before: st
                    after: str = "next", weight: str = "records") -> DataFrame:
     """Rows and keys that move between each pair of hosts from ``before`` to ``after``.
 
-    ``key_counts`` has one row per distinct key with its row count, so each
-    key is hashed and looked up once per ring.
+    ``key_counts`` has one row per distinct key with its row count; both rings are
+    looked up on the same rows.
     """
-    old = assign_shards(key_counts, key, nodes, before, host="from_host")
-    new = assign_shards(key_counts.select(key), key, nodes, after, host="to_host").select(key, "to_host")
-    moved = old.join(new, key).where(F.col("from_host") != F.col("to_host"))
+    old = assign_shards(key_counts, key, nodes, before, host="from_host").drop("key_hash")
+    moved = assign_shards(old, key, nodes, after, host="to_host").where(F.col("from_host") != F.col("to_host"))
     return moved.groupBy("from_host", "to_host").agg(
         F.sum(weight).cast("long").alias("records"), F.count(F.lit(1)).alias("keys"))
 

@@ -65,11 +65,12 @@ def write_console(df: DataFrame, num_rows: int = 20, checkpoint: str | None = No
 
 
 def create_table(spark: SparkSession, name: str, columns: str, partition_by: Sequence[str] = (),
-                 fmt: str = "orc", location: str | None = None, if_not_exists: bool = True) -> None:
+                 fmt: str = "orc", location: str | None = None, if_not_exists: bool = True,
+                 rows: Sequence[Sequence[object]] = ()) -> None:
     """Create a native catalog table ``name (columns) USING fmt PARTITIONED BY``.
 
     ``columns`` is a DDL list such as ``"id INT, name STRING, part STRING"``;
-    partition columns are listed among them.
+    partition columns are listed among them, at the end if ``rows`` of literal values are to fill the table.
     """
     sql = f"CREATE TABLE {'IF NOT EXISTS ' if if_not_exists else ''}{name} ({columns}) USING {fmt}"
     if partition_by:
@@ -77,6 +78,8 @@ def create_table(spark: SparkSession, name: str, columns: str, partition_by: Seq
     if location:
         sql += f" LOCATION '{location}'"
     spark.sql(sql)
+    if rows:
+        spark.createDataFrame(rows, columns).write.insertInto(name)
 
 
 def append_table(batch: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = "orc",

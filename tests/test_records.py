@@ -1,6 +1,9 @@
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
-from sluice.functions.records import parse_delimited, utf8_text
+from sluice.functions.records import apply_schema, parse_delimited, utf8_text
 from sluice.plans.ingest import PROFILE_SCHEMA
 
 
@@ -48,3 +51,16 @@ def test_invalid_utf8_becomes_replacement(spark):
     df = spark.createDataFrame([(bytearray(b) if b is not None else None,) for b in raw], "b BINARY")
     got = [r[0] for r in df.select(utf8_text("b")).collect()]
     assert got == [b.decode("utf-8", "replace") if b is not None else None for b in raw]
+
+
+def test_schema_keeps_refuses_or_sets_aside_what_does_not_fit(spark):
+    rows = [("1", "2026-02-03"), ("x", "2026-02-03"), (None, None), ("7", "soon"), ("y", "soon")]
+    frame, schema = spark.createDataFrame(rows, "n STRING, day STRING"), [("n", "int"), ("day", "date")]
+    day = dt.date(2026, 2, 3)
+    assert [tuple(r) for r in apply_schema(frame, schema).collect()] == [(1, day), (None, day), (None, None), (7, None), (None, None)]
+    good, bad = apply_schema(frame, schema, on_error="quarantine")
+    assert [tuple(r) for r in good.collect()] == [(1, day), (None, None)]
+    assert [tuple(r) for r in bad.collect()] == [("x", "2026-02-03", "n"), ("7", "soon", "day"), ("y", "soon", "n,day")]
+    assert apply_schema(frame.limit(1), schema, on_error="fail").count() == 1
+    with pytest.raises(Exception, match="values do not fit: n"):
+        apply_schema(frame.where("n = 'x'"), schema, on_error="fail").collect()
