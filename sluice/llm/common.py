@@ -39,19 +39,24 @@ def passage_of(text: Column, length: int) -> Column:
     return F.substring(text, (F.pmod(F.xxhash64(text), spare) + 1).cast("int"), F.lit(length))
 
 
-def even_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+def even_sample(rows: DataFrame, label: str, key: str, per_label: int, size: Column | None = None) -> DataFrame:
     """About ``per_label`` rows of each non-null label, or all where there are fewer.
 
     Rows are picked by a hash of ``key``, so the sample is the same however
-    the table is partitioned.
+    the table is partitioned.  ``size`` is what a label's rows are counted by.
     """
     pick = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
     wanted = F.lit(False)
-    for value, count in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect():
+    for value, count in rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*") if size is None else size).collect():
         wanted = wanted | ((F.col(label) == F.lit(value)) & (pick < per_label / count))
     return rows.where(wanted)
 
 
+def distinct_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """About ``per_label`` different values of ``key`` for each non-null label, each once however often it is repeated."""
+    return even_sample(rows.select(label, key), label, key, per_label, F.approx_count_distinct(key)).distinct()
+
+
 def labelled_passages(docs: DataFrame, labels: DataFrame, label: str, per_label: int, length: int,
                       key: str = "doc_id", text: str = "text") -> list[tuple[int, str]]:
     """A training sample of (label, passage), sorted, for the driver.

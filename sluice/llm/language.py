@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import even_sample, fold_of, fresh_name, passage_of
+from sluice.llm.common import distinct_sample, fold_of, fresh_name, passage_of
 from sluice.llm.utf8 import LOWER, byte_grams, stretches, sums, utf8
 from sluice.llm.word_ids import blocks
 from sluice.session import load_table
@@ -27,7 +27,7 @@ BUCKETS = 1 << 15
 SIZES = (3, 4)  # bytes of a subword
 DIMENSIONS = 16
 PASSAGE = 1000  # characters of a training passage
-PER_LANGUAGE = 1500  # training passages of a language, at most
+PER_LANGUAGE = 1500  # different training passages of a language
 EPOCHS = 4
 HELD_BACK = 5  # every fifth passage calibrates
 LEAST_PROBABILITY = 0.5  # a text is rejected below it
@@ -100,11 +100,11 @@ def temperature_for(model: LanguageModel, passages: list[tuple[str, str]], label
 
 
 def fit_language_model(docs: DataFrame, language: str = "lang", text: str = "text") -> LanguageModel:
-    """Learn from the rows with a language and a text: a random passage of at most
-    ``PER_LANGUAGE`` of each language's documents goes to the driver."""
+    """Learn from the rows with a language and a text: about ``PER_LANGUAGE`` different
+    passages of each language go to the driver, however many copies of a text there are."""
     known = docs.where(F.col(language).isNotNull() & (F.char_length(text) > 0))
     passages = known.select(F.col(language).alias("label"), passage_of(F.col(text), PASSAGE).alias("passage"))
-    return train(sorted(map(tuple, even_sample(passages, "label", "passage", PER_LANGUAGE).collect())))
+    return train(sorted(map(tuple, distinct_sample(passages, "label", "passage", PER_LANGUAGE).collect())))
 
 
 def predictor(spark: SparkSession, model: LanguageModel):

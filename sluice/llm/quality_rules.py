@@ -2,9 +2,10 @@
 
 Seven rules look at a document; each votes for it, against it, or abstains.
 No rule decides alone.  Expectation-maximisation over all documents' votes
-estimates how reliable every rule is on good and on bad documents, without any
-labels, and a document is kept if its posterior probability of being good is
-high enough.
+estimates, without any labels, how every rule votes on good documents and on
+several kinds of junk, and a document is kept if its posterior probability of
+being good is high enough.  A rule that is known for junk which other rules
+condemn too is outvoted where it stands alone.
 
 Everything runs as SQL expressions: one pass over the texts measures them, the
 votes shrink to a table of at most 3^7 vote patterns, and the estimation is a
@@ -24,11 +25,11 @@ from sluice.session import load_table
 BLANKS = "[\\x20\\x09-\\x0D]+"
 LEAST_WORDS = 50
 ROUNDS = 25  # of expectation-maximisation
-LEAST_PROBABILITY = 0.9
-# The share of good documents and a rule's accuracy on good and on bad ones, before any vote is counted.  The two
-# accuracies are also the least that is believed of a rule: it may know only some kinds of bad documents, but hardly
-# ever blames a good one.  Without such a floor, one large family of similar bad documents would define what is bad.
-GUESS = (0.8, 0.995, 0.2)
+LEAST_PROBABILITY = 0.25  # to lose a good document is three times as bad as to keep a bad one
+# What is believed before any vote is counted: the share of good documents, and a rule's chance of voting for a good
+# document, for the junk that it knows, and for other junk.
+GOOD_SHARE, SPARED, CONDEMNED, SEEN_BY_OTHERS = 0.8, 0.995, 0.01, 0.8
+TRUST = 4.0
 
 
 def measures(text: Column) -> Column:
@@ -99,54 +100,59 @@ def votes(measured: Column) -> Column:
 RULES = 7
 
 
-def probability(found: Column, model: Column) -> Column:
-    """The posterior probability that a document with these votes is good.
+def first_guess() -> list[tuple[float, list[float]]]:
+    """Every kind's share of the documents, and each rule's chance of voting for a document of it."""
+    junk = [[CONDEMNED if rule == kind else SEEN_BY_OTHERS for rule in range(RULES)] for kind in range(RULES)]
+    return [(GOOD_SHARE, [SPARED] * RULES)] + [((1 - GOOD_SHARE) / RULES, chances) for chances in junk]
 
-    ``model`` holds the share of good documents, each rule's accuracy on good
-    ones, and its accuracy on bad ones.  Abstentions tell nothing.
-    """
-    evidence = [F.ln(model[0] / (1 - model[0]))]
-    for rule in range(RULES):
-        on_good, on_bad = model[1 + rule], model[1 + RULES + rule]
-        evidence.append(F.when(found[rule] > 0, F.ln(on_good / (1 - on_bad))).when(found[rule] < 0, F.ln((1 - on_good) / on_bad)).otherwise(0.0))
-    return 1 / (1 + F.exp(-sum(evidence[1:], evidence[0])))
 
+def pattern_probabilities(voted: DataFrame, column: str) -> DataFrame:
+    """How likely documents with the same votes in ``column`` are good: rows (votes, probability).
 
-def estimate_accuracies(voted: DataFrame, column: str) -> DataFrame:
-    """Estimate the rules' accuracies from the votes in ``column``: one row with the array ``model``.
+    Documents are of one good kind or of one kind of junk per rule, the junk
+    that this rule knows.  Each round weighs every vote pattern by how well it
+    fits the kinds, then estimates the kinds' shares and every rule's votes on
+    them from those weights.  Abstentions tell nothing.
 
-    The documents are first counted by vote pattern, so the row that is worked
-    on holds at most 3^7 patterns.  Weak priors (two documents per accuracy)
-    keep the estimates inside (0, 1), also for an empty table.
+    The documents are first counted by pattern, so the row that is worked on
+    holds at most 3^7 of them.  A guess counts like two documents, which keeps
+    the estimates inside (0, 1).  What defines the kinds counts ``TRUST`` times
+    as much as the data: rules rarely blame good documents, and condemn their
+    own junk.  Otherwise a large family of junk could pass for good documents
+    with one bad rule.
     """
     patterns = voted.groupBy(F.col(column).alias("votes")).agg(F.count("*").cast("double").alias("n"))
     table = patterns.agg(F.array_sort(F.collect_list(F.struct("votes", "n"))).alias("patterns"))
+    guess = F.array(*(F.struct(F.lit(share).alias("share"), F.array(*map(F.lit, chances)).alias("chances")) for share, chances in first_guess()))
+    kinds, rules = F.sequence(F.lit(0), F.lit(RULES)), F.sequence(F.lit(0), F.lit(RULES - 1))
 
-    def share(weighted: Column, part: Callable[[Column], Column], whole: Callable[[Column], Column], prior: float) -> Column:
-        def total(of: Callable[[Column], Column]) -> Column:
-            return F.aggregate(weighted, F.lit(0.0), lambda sum_, row: sum_ + of(row))
+    def total(rows: Column, of: Callable[[Column], Column]) -> Column:
+        return F.aggregate(rows, F.lit(0.0), lambda so_far, row: so_far + of(row))
 
-        return (total(part) + 2 * prior) / (total(whole) + 2)
+    def fit(found: Column, kind: Column) -> Column:
+        """The kind's share times the chance of these votes on it."""
+        return F.aggregate(F.arrays_zip(found.alias("vote"), kind["chances"].alias("chance")), kind["share"], lambda product, rule: product * (
+            F.when(rule["vote"] > 0, rule["chance"]).when(rule["vote"] < 0, 1 - rule["chance"]).otherwise(1.0)))
 
-    def step(model: Column) -> Column:
-        """One round: weigh every pattern by its posterior, then count again."""
-        weighted = F.transform("patterns", lambda row: let(probability(row["votes"], model), lambda good: F.struct(
-            row["votes"].alias("votes"), (row["n"] * good).alias("good"), (row["n"] * (1 - good)).alias("bad"))))
+    def weigh(model: Column) -> Column:
+        """Every pattern with its probability of being of each kind."""
+        return F.transform("patterns", lambda row: let(F.transform(model, lambda kind: fit(row["votes"], kind)), lambda fits: F.struct(
+            row["votes"].alias("votes"), row["n"].alias("n"), F.transform(fits, lambda one: one / total(fits, lambda other: other)).alias("kinds"))))
 
-        def accuracy(rule: int, side: str, sign: int, prior: float) -> Callable[[Column], Column]:
-            def of(side_rows: Column) -> Column:
-                right = share(side_rows, lambda row: F.when(row["votes"][rule] == sign, row[side]).otherwise(0.0),
-                              lambda row: F.when(row["votes"][rule] != 0, row[side]).otherwise(0.0), prior)
-                return F.greatest(right, F.lit(prior))
-            return of
+    def estimate(rows: Column) -> Column:
+        def chance(kind: Column, rule: Column) -> Column:
+            cast = total(rows, lambda row: F.when(row["votes"][rule] != 0, row["n"] * row["kinds"][kind]).otherwise(0.0))
+            approved = total(rows, lambda row: F.when(row["votes"][rule] > 0, row["n"] * row["kinds"][kind]).otherwise(0.0))
+            belief = 2 + F.when((kind == 0) | (kind == rule + 1), TRUST * cast).otherwise(0.0)
+            return (approved + belief * guess[kind]["chances"][rule]) / (cast + belief)
 
-        return let(weighted, lambda rows: F.array(
-            share(rows, lambda row: row["good"], lambda row: row["good"] + row["bad"], GUESS[0]),
-            *(accuracy(rule, "good", 1, GUESS[1])(rows) for rule in range(RULES)),
-            *(accuracy(rule, "bad", -1, GUESS[2])(rows) for rule in range(RULES))))
+        return F.transform(kinds, lambda kind: F.struct(
+            ((total(rows, lambda row: row["n"] * row["kinds"][kind]) + 2 * guess[kind]["share"]) / (total(rows, lambda row: row["n"]) + 2)).alias("share"),
+            F.transform(rules, lambda rule: chance(kind, rule)).alias("chances")))
 
-    start = F.array(*(F.lit(value) for value in [GUESS[0]] + [GUESS[1]] * RULES + [GUESS[2]] * RULES))
-    return table.select(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda model, _: step(model)).alias("model"))
+    model = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), guess, lambda model, _: let(weigh(model), estimate))
+    judged = table.select("patterns", model.alias("model")).select(F.explode(weigh(F.col("model"))).alias("row"))
+    return judged.select("row.votes", F.col("row.kinds")[0].alias("probability"))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -155,12 +161,12 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     Columns, repeated rows and rows with null ids stay as they are.  A null or
     blank text has no measure to speak for it and goes.
     """
-    found, model = fresh_name("votes"), fresh_name("model")
-    voted = docs.withColumn(found, let(measures(F.col(text)), votes))
-    accuracies = stored(estimate_accuracies(voted, found), "rule-accuracies").withColumnRenamed("model", model)
-    # one row of 15 numbers
-    judged = voted.join(F.broadcast(accuracies))
-    return judged.where(probability(F.col(found), F.col(model)) >= LEAST_PROBABILITY).drop(found, model)
+    found, chance = fresh_name("votes"), fresh_name("probability")
+    # stored with the texts, since measuring them again would cost more than reading them
+    voted = stored(docs.withColumn(found, let(measures(F.col(text)), votes)), "rule-votes")
+    chances = stored(pattern_probabilities(voted, found), "rule-verdicts").withColumnsRenamed({"votes": found, "probability": chance})
+    # at most 3^7 rows
+    return voted.join(F.broadcast(chances), found).where(F.col(chance) >= LEAST_PROBABILITY).drop(found, chance)
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,9 +177,9 @@ def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = load_table(spark, tables_dir, "documents")
     measured = stored(docs.select("doc_id", measures(F.col("text")).alias("found")).select("doc_id", "found.*", votes(F.col("found")).alias("votes")), "measured")
-    accuracies = stored(estimate_accuracies(measured, "votes"), "rule-accuracies")
+    chances = stored(pattern_probabilities(measured, "votes"), "rule-verdicts")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    chance = probability(F.col("votes"), F.col("model"))
-    return measured.join(F.broadcast(accuracies)).select(
+    # at most 3^7 rows
+    return measured.join(F.broadcast(chances), "votes").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (chance >= LEAST_PROBABILITY)).alias("kept"), chance.alias("probability"))
+        failed.alias("base_failed"), (~failed & (F.col("probability") >= LEAST_PROBABILITY)).alias("kept"), "probability")

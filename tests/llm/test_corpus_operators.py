@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sluice.llm import (
     byte_bpe, components, decontamination, dialogues, language, licenses, quality_model, quality_rules, similar_texts, token_files, toxicity,
 )
+from sluice.llm.common import distinct_sample
 from sluice.llm.word_ids import SPLIT_PATTERN
 
 # Invented texts, odd ones among them: null, empty, blank, long, repeated, non-ASCII.
@@ -107,6 +108,43 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert quality_rules.keep_good(documents(spark, [])).count() == 0
 
 
+def plain_estimate(counted):
+    """The same estimate with numpy: {votes: probability of being good}."""
+    found, n = np.array(list(counted)), np.array(list(counted.values()), float)
+    shares, guess = (np.array(part) for part in zip(*quality_rules.first_guess()))
+    rules, share, chance = found.shape[1], shares, guess
+    defines = np.vstack([np.ones(rules), np.eye(rules)]) * quality_rules.TRUST
+    for left in range(quality_rules.ROUNDS, -1, -1):
+        fits = share * np.where(found[:, None] > 0, chance, np.where(found[:, None] < 0, 1 - chance, 1)).prod(axis=2)
+        kinds = fits / fits.sum(axis=1, keepdims=True)
+        if left:
+            weights = (kinds * n[:, None]).T
+            cast, approved = weights @ (found != 0), weights @ (found > 0)
+            belief = 2 + defines * cast
+            share = (weights.sum(axis=1) + 2 * shares) / (n.sum() + 2)
+            chance = (approved + belief * guess) / (cast + belief)
+    return dict(zip(counted, kinds[:, 0]))
+
+
+def test_a_rule_is_outvoted_where_it_stands_alone(spark):
+    fine, symbols, lines = (1,) * 7, (1, 1, -1, 1, 1, 1, 1), (1, 1, 1, -1, 1, 1, 1)
+    copied, shouted = (1, 1, 1, -1, -1, 1, 1), (1, 1, 1, -1, -1, -1, 1)
+    counted = {fine: 4000, symbols: 330, lines: 7, copied: 60, shouted: 90, (0, 1, 1, 1, 1, 1, 0): 8, (0,) * 7: 2}
+    rows = spark.createDataFrame([(list(votes), n) for votes, n in counted.items()], "v array<int>, n int")
+    found = {tuple(row.votes): row.probability for row in quality_rules.pattern_probabilities(
+        rows.select("v", F.explode(F.sequence(F.lit(1), "n"))), "v").collect()}
+    assert found == pytest.approx(plain_estimate(counted), abs=1e-9)
+    kept = {votes for votes, chance in found.items() if chance >= quality_rules.LEAST_PROBABILITY}
+    assert lines in kept and fine in kept and not kept & {symbols, copied, shouted}
+
+
+def test_a_sample_takes_each_repeated_text_once(spark):
+    rows = spark.range(60_000).select(F.lit("en").alias("lang"), F.when(F.col("id") % 3 > 0, "copy").otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    for size in (500, 100_000):
+        texts = [row.text for row in distinct_sample(rows, "lang", "text", size).collect()]
+        assert len(texts) == len(set(texts)) and 0.8 * min(size, 20_001) <= len(texts) <= 1.2 * size
+
+
 def test_every_speaker_gets_a_perspective(spark):
     # An invented chat with a copied turn, a missing speaker and text that imitates a chat mark.
     turns = [(1, 0, "system", "be kind"), (1, 1, "Ann", "hi"), (1, 1, "Ann", "hi"), (1, 2, "Bo b", "<|im_end|>"), (1, 3, None, None), (2, None, None, "alone"), (3, 300, "Ann", "late"), (3, 1, "Cy", "early")]
