@@ -30,6 +30,6 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, time: str, order: Se
     # rows that cannot match stay out of the sort
     matchable = F.col("_key").isNotNull() & F.col("_time").isNotNull()
     sorting = ["_time", F.col("_right").isNull(), *[f"_order{n}" for n in range(len(order))]]  # right-hand rows first at equal times
-    carried = last_values(rows.where(matchable).unionByName(known), ["_key"], sorting, "_right", "_found")
+    carried = last_values(rows.where(matchable).unionByName(known), ["_key"], sorting, {"_right": "_found"})
     matched = carried.where(F.col("_left").isNotNull()).select("_left.*", F.col("_found").alias(found))
     return matched.unionByName(rows.where(~matchable).select("_left.*", F.col("_right").alias(found)))

@@ -14,7 +14,7 @@ column), so numbering is deterministic and survives task retries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,16 +94,17 @@ def previous_values(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return joined.select(*out)
 
 
-def last_values(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: str, name: str,
+def last_values(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], names: Mapping[str, str],
                 buckets: int | None = None) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` of the group up to and including each row."""
+    """Add a column for each ``{column: name}``: the column's last non-null value in the group up to and including each row."""
     b = _buckets(df, by, order, buckets)
     local = Window.partitionBy("_bucket", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    known = b.withColumn("_known", F.last(value, ignorenulls=True).over(local))
+    known = b.select("*", *[F.last(c, ignorenulls=True).over(local).alias(f"_known_{c}") for c in names])
     keys = [f"_key{i}" for i in range(len(by))]
     ends = b.groupBy(F.col("_bucket").alias("_sbucket"), *[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_row"))).alias("_last"))
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_row"))).alias(f"_last_{c}") for c in names])
     earlier = Window.partitionBy(*keys).orderBy("_sbucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("_sbucket", *keys, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    carried = ends.select("_sbucket", *keys, *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carried_{c}") for c in names])
     cond = [F.col("_bucket") == F.col("_sbucket")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
-    return known.join(carried, cond, "inner").select(*df.columns, F.coalesce("_known", "_carried").alias(name))
+    return known.join(carried, cond, "inner").select(
+        *df.columns, *[F.coalesce(f"_known_{c}", f"_carried_{c}").alias(name) for c, name in names.items()])

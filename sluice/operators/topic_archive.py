@@ -75,7 +75,7 @@ def lost_ranges(lost: DataFrame, landed: DataFrame) -> DataFrame:
     ends = present.join(near, keys, "left_semi").unionByName(
         present.join(near, keys, "left_anti").groupBy(*keys).agg(F.max("offset").alias("offset")).select(*RECORD, "_block"))
     both = gone.withColumn("_landed", F.lit(None).cast("long")).unionByName(ends.withColumn("_landed", F.col("offset"))).drop("_block")
-    run = last_values(both, ["topic", "partition"], ["offset"], "_landed", "_before").where(F.col("_landed").isNull())
+    run = last_values(both, ["topic", "partition"], ["offset"], {"_landed": "_before"}).where(F.col("_landed").isNull())
     return run.groupBy("topic", "partition", "_before").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"), F.count(F.lit(1)).alias("records")).drop("_before")
 

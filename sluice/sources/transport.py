@@ -23,9 +23,9 @@ partitions, never by the number of records.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -38,8 +38,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from sluice.session import local_path
-
 ENVELOPE = StructType(
     [
         StructField("key", BinaryType()),
@@ -65,6 +63,19 @@ def _as_list(topics: str | Iterable[str]) -> list[str]:
     return [topics] if isinstance(topics, str) else list(topics)
 
 
+STARTS = "topic STRING, partition INT, start BIGINT"
+
+
+def saved_offsets(spark: SparkSession, path: str) -> dict[tuple[str, int], int]:
+    """The start offsets that an earlier run left at ``path``; none if it never got that far."""
+    try:
+        return {(r["topic"], r["partition"]): r["start"] for r in spark.read.schema(STARTS).parquet(path).collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+
+
 class KafkaTransport:
     """Spark's Kafka source and sink, configured from broker settings."""
 
@@ -187,29 +198,19 @@ class FileTransport:
         Partitions given as ``-1`` (latest) or missing from the mapping start
         at their end offset at first start.
         """
-        saved = f"{local_path(checkpoint)}/starting_offsets.json" if checkpoint else None
-        if saved and os.path.exists(saved):
-            with open(saved) as fh:
-                resolved = {t: {int(p): o for p, o in parts.items()} for t, parts in json.load(fh).items()}
-        else:
-            ends = {(r["topic"], r["partition"]): r["end_offset"]
-                    for r in self.end_offsets(spark, topics).collect()}
-            resolved = {}
+        saved = f"{checkpoint}/starting_offsets" if checkpoint else None
+        resolved = saved_offsets(spark, saved) if saved else {}
+        if not resolved:
+            ends = {(r["topic"], r["partition"]): r["end_offset"] for r in self.end_offsets(spark, topics).collect()}
             for t in topics:
                 given = {int(p): int(o) for p, o in dict(starting.get(t, {})).items()}
-                parts = {p for (tt, p) in ends if tt == t} | set(given)
-                resolved[t] = {}
-                for p in parts:
+                for p in {p for (tt, p) in ends if tt == t} | set(given):
                     o = given.get(p, LATEST)
-                    if o == LATEST:
-                        o = ends.get((t, p), 0)
-                    resolved[t][p] = o
+                    resolved[t, p] = ends.get((t, p), 0) if o == LATEST else o
             if saved:
-                os.makedirs(local_path(checkpoint), exist_ok=True)
-                with open(saved, "w") as fh:
-                    json.dump({t: {str(p): o for p, o in parts.items()} for t, parts in resolved.items()}, fh)
-        starts = F.create_map(*[x for t, parts in resolved.items() for p, o in parts.items()
-                                for x in (F.lit(f"{t}\u0000{p}"), F.lit(o).cast("long"))])
+                rows = spark.createDataFrame([(t, p, o) for (t, p), o in resolved.items()], STARTS)
+                rows.coalesce(1).write.mode("overwrite").parquet(saved)
+        starts = F.create_map(*[x for (t, p), o in resolved.items() for x in (F.lit(f"{t}\u0000{p}"), F.lit(o).cast("long"))])
         start = F.element_at(starts, F.concat_ws("\u0000", F.col("topic"), F.col("partition").cast("string")))
         # EARLIEST (-2) and unknown partitions read everything from the start.
         return start.isNull() | (start == EARLIEST) | (F.col("offset") >= start)
@@ -286,15 +287,20 @@ def committed_offsets(commits: DataFrame, group_id: str, topics) -> DataFrame:
 
 
 def resume_topic(spark: SparkSession, transport, topics, commits: DataFrame, group_id: str,
-                 checkpoint: str | None = None) -> DataFrame:
+                 checkpoint: str | None = None, partitions: Mapping[str, int] | None = None) -> DataFrame:
     """A stream that resumes ``group_id`` at its committed offsets.
 
     Partitions without a commit start at the latest offset.  The starting
     positions are handed to the source like Kafka's ``startingOffsets``;
     automatic offset commits stay off, progress lives in the checkpoint.
+
+    A broker refuses positions that leave out a partition.  ``partitions``
+    gives each topic's number of them; without it, a topic has those up to the
+    last one committed.
     """
     topics = _as_list(topics)
-    starting: dict = {t: {} for t in topics}
+    starting: dict = {t: dict.fromkeys(range((partitions or {}).get(t, 0)), LATEST) for t in topics}
     for r in committed_offsets(commits, group_id, topics).collect():
-        starting[r["topic"]][r["partition"]] = r["until_offset"]
+        known = starting[r["topic"]]
+        known.update({p: LATEST for p in range(r["partition"]) if p not in known} | {r["partition"]: r["until_offset"]})
     return transport.stream(spark, topics, starting=starting, checkpoint=checkpoint)

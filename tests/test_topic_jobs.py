@@ -7,8 +7,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans import ingest, messages, sharding, topics
+from sluice.sources.transport import FileTransport, resume_topic, saved_offsets
 from tests.test_sharding import ref_owner
 
 
@@ -124,3 +126,27 @@ def test_ring_reports(spark, odd, records):
         Counter((*hosts, *held) for hosts, held in moved.items() if hosts[0] != hosts[1])
     found = {r.host: (r.virtual_nodes, r.records, r["keys"], round(r.share, 9)) for r in sharding.shard_load_report(spark, odd).collect()}
     assert found == {host: (rings["current"][host], n, keys, round(n / sum(keyed.values()), 9)) for host, (n, keys) in load.items()}
+
+
+def test_resuming_names_every_partition(spark):
+    class Source:
+        def stream(self, spark, topics, starting, checkpoint):
+            return starting
+
+    commits = spark.createDataFrame([("g", "in", 2, 70, 1), ("g", "in", 2, 90, 2), ("other", "in", 0, 5, 1)],
+                                    "group_id string, topic string, partition int, until_offset long, committed_at int")
+    assert resume_topic(spark, Source(), ["in", "new"], commits, "g") == {"in": {0: -1, 1: -1, 2: 90}, "new": {}}
+    assert resume_topic(spark, Source(), ["in", "new"], commits, "g", partitions={"in": 4, "new": 1}) == {
+        "in": {0: -1, 1: -1, 2: 90, 3: -1}, "new": {0: -1}}
+
+
+def test_a_restart_keeps_its_start_offsets(spark, tmp_path):
+    log, checkpoint = FileTransport(str(tmp_path / "topics")), str(tmp_path / "checkpoint")
+    sent = spark.range(3).select(F.lit(b"k").alias("key"), F.lit(b"v").alias("value"), F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
+    log.publish(sent, topic="t")
+    log.stream(spark, "t", checkpoint=checkpoint)
+    first = saved_offsets(spark, f"{checkpoint}/starting_offsets")
+    log.publish(sent, topic="t")
+    log.stream(spark, "t", checkpoint=checkpoint)
+    assert first and saved_offsets(spark, f"{checkpoint}/starting_offsets") == first
+    assert saved_offsets(spark, str(tmp_path / "none")) == {}
