@@ -127,7 +127,7 @@ def delimited_to_table_program(spark: SparkSession, transport, topic: str, table
                                by_position: bool = False, replay_safe: bool = False,
                                trigger: str | None = "10 seconds", wait: bool = True,
                                after_write: Callable[[DataFrame, int], None] | None = None,
-                               max_files_per_trigger: int | None = None):
+                               max_files_per_trigger: int | None = None, writer_tasks: int = 32):
     """Delimited records into a catalog table partitioned by ``part``.
 
     By default each batch is appended by column name and the table is created
@@ -139,6 +139,8 @@ def delimited_to_table_program(spark: SparkSession, transport, topic: str, table
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_delimited_records(batch, typed_id=True)
+        # Opening a file for every part takes most of the time, so many tasks share the parts, even of a batch read from one file.
+        good = layout_files(good, writer_tasks, by=["part"], split=FILES_PER_PART)
         if replay_safe:
             replace_batch_partition(good.withColumn("batch_id", F.lit(batch_id).cast("long")), table)
         elif by_position:

@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import ingest, messages, sharding, topics
+from sluice.session import unique_table_name
 from sluice.sources.transport import FileTransport, resume_topic, saved_offsets
+from sluice.streaming.runner import AVAILABLE_NOW
+from sluice.streaming.sinks import create_table
 from tests.test_sharding import ref_owner
 
 
@@ -150,3 +153,14 @@ def test_a_restart_keeps_its_start_offsets(spark, tmp_path):
     log.stream(spark, "t", checkpoint=checkpoint)
     assert first and saved_offsets(spark, f"{checkpoint}/starting_offsets") == first
     assert saved_offsets(spark, str(tmp_path / "none")) == {}
+
+
+def test_many_tasks_write_the_parts_of_a_batch_read_from_one_file(spark, tmp_path):
+    log, run, table = FileTransport(str(tmp_path / "topics")), str(tmp_path / "run"), unique_table_name("parts")
+    made_up = spark.range(40).select(F.concat_ws(",", "id", F.lit("name"), F.concat(F.lit("p"), "id")).cast("binary").alias("value"))
+    log.publish(made_up, topic="t", files=1)
+    create_table(spark, table, "id INT, name STRING, part STRING, batch_id BIGINT", ["part", "batch_id"], location=f"{run}/table")
+    ingest.delimited_to_table_program(spark, log, "t", table, run, replay_safe=True, trigger=AVAILABLE_NOW)
+    rows = spark.table(table).select("id", "part", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).collect()
+    assert sorted((row.id, row.part) for row in rows) == [(n, f"p{n}") for n in range(40)]
+    assert len({row.task for row in rows}) > 8
