@@ -36,12 +36,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.common import small, stored
+from sluice.llm.utf8 import utf8
+from sluice.llm.word_ids import blocks
 from sluice.session import load_table
 
 # Terms are runs of ASCII letters and digits and of everything beyond ASCII.
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+IN_TERM = np.frombuffer(TERM_BYTES, np.uint8) != ord(" ")
 
 BLOCK_BYTES = 8 << 20  # of text in a block of documents
 BLOCK_DOCUMENTS = 1 << 14
@@ -136,10 +139,21 @@ def best_documents(treap: Treap, rows: np.ndarray, weights: np.ndarray, ids: np.
     return best, scores
 
 
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold terms, and how many terms they hold together."""
+    for batch in batches:
+        for texts in blocks(batch.column(0)):
+            data, bounds = utf8(texts)
+            inside = IN_TERM[data]
+            begins = inside & ~np.append(False, inside[:-1])
+            held = np.logical_or.reduceat(begins, bounds[:-1])
+            yield pa.RecordBatch.from_pydict({"documents": [int(held.sum())], "terms": [int(begins.sum())]})
+
+
 def index_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The search index of a table, one row per block of documents, stored in the shared folder."""
-    lengths = docs.select(F.regexp_count(text_column, F.lit(TERM_PATTERN)).cast("long").alias("n"))
-    documents, all_terms = lengths.where("n > 0").agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    counts = docs.select(text_column).mapInArrow(count_terms, "documents long, terms long")
+    documents, all_terms = counts.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
 
     def block_row(ids: list, texts: list[list[bytes]]) -> pa.RecordBatch:
         sizes = np.array([len(terms) for terms in texts])
@@ -163,7 +177,7 @@ def index_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFr
              pa.array([quarters], pa.binary()), pa.array([gaps], pa.binary())],
             ["ids", "terms", "counts", "height", "quarters", "gaps"])
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, held = [], [], 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -179,7 +193,7 @@ def index_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFr
             yield block_row(ids, texts)
 
     texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"))
-    return stored(texts.mapInArrow(blocks, INDEX_SCHEMA), "search-index")
+    return stored(texts.mapInArrow(index_rows, INDEX_SCHEMA), "search-index", group_rows=1)
 
 
 def weighted_queries(index: DataFrame, queries: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -5,8 +5,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from sluice.llm import lexical_search
+from sluice.session import local_path
 
 
 def terms_of(text):
@@ -59,6 +61,15 @@ def test_search_equals_scoring_everything(spark):
         assert sorted(tuple(row) for row in lexical_search.search(index, asked, "item", "words", k).collect()) == plain_search(docs, items, k)
 
 
+def test_index_blocks_are_written_and_read_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 10)
+    docs = spark.range(95).selectExpr("id", "concat('made up text ', id) AS text").coalesce(1)
+    files = lexical_search.index_documents(docs, "id", "text").inputFiles()
+    groups = [group for file in map(pq.ParquetFile, map(local_path, files)) for group in range(file.num_row_groups)
+              if file.metadata.row_group(group).num_rows == 1]
+    assert len(groups) == 10
+
+
 def test_treap_keeps_every_cell_and_descends_to_few():
     rng = np.random.default_rng(1)
     cells = np.unique(rng.integers(0, 60 * 900, 5000))
