@@ -10,13 +10,14 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    byte_bpe, components, decontamination, dialogues, language, licenses, quality_model, quality_rules, similar_texts, token_files, toxicity,
+    byte_bpe, components, decontamination, dialogues, language, licenses, quality_model, quality_rules, similar_texts, token_files, toxicity, word_ids,
 )
 from sluice.llm.common import distinct_sample
-from sluice.llm.word_ids import SPLIT_PATTERN
+from sluice.llm.word_ids import SPLIT_PATTERN, split_words
 
 # Invented texts, odd ones among them: null, empty, blank, long, repeated, non-ASCII.
 PROSE = " ".join(f"word{n % 97} walks over bridge{n % 53} and meets river{n}" for n in range(60))
@@ -51,6 +52,25 @@ def test_bpe_equals_tiktoken_and_decodes(spark):
     assert byte_bpe.encode_documents(documents(spark, []), path).count() == 0
 
 
+def test_words_split_in_whole_columns_equal_the_pattern():
+    rng = random.Random(5)
+    pieces = ["'", "'s", "'ll", "s", "t", "r", "e", "v", "l", "S", " ", " ", "\n", "\x1c", "\0", "1", "²", "é", "中", "!", "😀"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(14))) for _ in range(20_000)] + [None, "", "'", "'l"]
+    words, ends = split_words(pa.array(texts))
+    words, start = words.to_pylist(), 0
+    for text, end in zip(texts, ends.tolist()):
+        assert words[start:end] == regex.findall(SPLIT_PATTERN, text or "")
+        start = end + 1
+
+
+def test_word_table_encodes_alike_after_forgetting(monkeypatch):
+    monkeypatch.setattr(word_ids, "REMEMBERED_WORDS", 3)
+    lengths = word_ids.WordTable(lambda words: (np.array([len(word) for word in words], np.int64), np.arange(len(words) + 1)))
+    for texts in (["one two two three", None, "four two"], ["two fives", ""], ["one two"]):
+        packed = lengths.encode(pa.array(texts, pa.string())).to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [list(map(len, regex.findall(SPLIT_PATTERN, text or ""))) for text in texts]
+
+
 def test_tokenizer_ids_equal_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
