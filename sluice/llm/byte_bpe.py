@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.word_ids import binaries, blocks, encode_texts, gather
+from sluice.llm.word_ids import SPLIT_BYTES, WordTable, binaries, blocks, gather
 from sluice.session import load_table
 
 # Symbols that are no tokens: the gap between two words, and a place that a merge has emptied.
@@ -109,6 +109,12 @@ def merges_of(rank_file: bytes) -> Merges:
     return Merges(rank_file)
 
 
+@functools.lru_cache(maxsize=2)
+def word_table(rank_file: bytes) -> WordTable:
+    """The words that this process has encoded with a rank file."""
+    return WordTable(merges_of(rank_file).replay)
+
+
 def encoder(spark: SparkSession, rank_path: str):
     """A column function: text to token ids, packed as little-endian unsigned 32-bit integers.
 
@@ -119,7 +125,7 @@ def encoder(spark: SparkSession, rank_path: str):
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, merges_of(shared.value).replay)
+        return word_table(shared.value).encode(texts)
 
     return encode
 
@@ -131,7 +137,7 @@ def decoder(spark: SparkSession, rank_path: str):
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
         merges, parts = merges_of(shared.value), []
-        for block in blocks(packed):
+        for block in blocks(packed, SPLIT_BYTES):
             values = [value or b"" for value in block.to_pylist()]
             ids = np.frombuffer(b"".join(values), "<u4").astype(np.int64)
             data, sizes = gather(merges.text, merges.text_bounds, ids)
