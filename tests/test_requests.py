@@ -5,6 +5,7 @@ from sluice.functions.codecs import decode_base64, encode_base64
 from sluice.functions.crypto import decrypt_table, encrypt_column, encrypt_table
 from sluice.operators import paging
 from sluice.operators.ordered import positions
+from sluice.plans import requests
 
 
 def test_paginate_clamps(spark):
@@ -95,6 +96,33 @@ def test_aes_cbc_vector_and_round_trip(spark):
     assert sorted(r["request_id"] for r in bad.collect()) == [1, 3]
 
 
+def test_decryption_of_odd_rows_lazy_and_stored(spark, tmp_path):
+    # Made-up key and rows: nulls, repeated ids, an empty text, and ciphertexts that are cut short, not Base64 or not UTF-8.
+    key, iv, columns = "2b7e151628aed2a6abf7158809cf4f3c", "000102030405060708090a0b0c0d0e0f", ["principal", "address"]
+    good_rows = [(1, "User:admin", "h:1"), (1, "User:admin", "h:1"), (2, None, None), (None, "", "é中")]
+    df = spark.createDataFrame([*good_rows, (3, "cut short", None), (4, None, "no Base64"), (None, "kept", "no UTF-8")],
+                               "request_id BIGINT, principal STRING, address STRING")
+    address = F.when(F.col("address") == "no UTF-8", encrypt_column(F.unhex(F.lit("ff")), key, iv)).when(F.col("address") == "no Base64", "a$b=")
+    principal = F.expr("if(request_id = 3, substr(principal_enc, 1, 20), principal_enc)")
+    sealed = encrypt_table(df.withColumn("odd", address), columns, key, iv).select(
+        "request_id", principal.alias("principal_enc"), F.coalesce("odd", "address_enc").alias("address_enc"))
+    folder = str(tmp_path / "tried")
+    for place in (None, folder):
+        good, bad = decrypt_table(sealed, columns, key, iv, keep=["request_id"], folder=place)
+        assert good.columns == df.columns and sorted(map(str, map(tuple, good.collect()))) == sorted(map(str, good_rows))
+        assert sorted(str(tuple(row)) for row in bad.collect()) == ["(3, 'undecryptable')", "(4, 'undecryptable')", "(None, 'undecryptable')"]
+    assert spark.read.parquet(folder).columns == [*sealed.columns, "_failed"]  # no plain text is stored
+
+
+def test_restored_requests_come_from_one_decryption(spark):
+    rows = spark.createDataFrame([(1, "User:admin", "h:1"), (2, None, "h:2")], "request_id BIGINT, principal STRING, upstream_address STRING")
+    sealed = encrypt_table(rows, requests.SENSITIVE_COLUMNS, requests.DEMO_KEY_HEX, requests.DEMO_IV_HEX)
+    restored = requests.restore_requests(sealed)
+    assert sorted(map(tuple, restored.collect())) == sorted(map(tuple, rows.collect()))
+    plan = restored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aesDecrypt") == 2 and "aesEncrypt" not in plan  # one a column, and the input is not computed again
+
+
 def test_base64_both_ways(spark):
     data = [b"", "é".encode(), bytes(range(58)) * 3, None]
     df = spark.createDataFrame([(i, bytearray(d) if d is not None else None) for i, d in enumerate(data)],
