@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.common import fresh_name, small, stored
+from sluice.llm.common import fresh_name, is_small, small, stored
 from sluice.llm.licenses import words_of
 from sluice.session import load_table
 
@@ -26,6 +26,7 @@ WINDOW = 10
 RAREST = 2  # terms of every window that are looked up first
 NEAR_SHARE = 0.6  # of an item's words, for a proximity match
 LEAST_NEAR = 3  # words that an alignment must place to count as near
+BLOCK = 32  # neighbouring places of a document that are looked up together
 
 
 def item_terms(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
@@ -54,7 +55,7 @@ def positional_index(docs: DataFrame, vocabulary: DataFrame, id_column: str = "d
 
 
 def alignments(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where items may occur: (item, row, shift).
+    """Where items may occur: (item, length, row, shift).
 
     For exact matches, the ``RAREST`` terms of a window must agree on a shift.
     A proximity match lacks at most ``1 - NEAR_SHARE`` of the item's words, so of
@@ -82,7 +83,7 @@ def alignments(postings: DataFrame, terms: DataFrame) -> DataFrame:
     shifts = postings.join(anchors, "term").select("item", "row", "length", "place", (F.col("at") - F.col("place")).alias("shift"))
     close = F.max("begins").over(by_shift.rowsBetween(1 - LEAST_NEAR, 0))
     return shifts.select("*", F.coalesce(agreed, F.lit(False)).alias("agreed"), F.coalesce(begins, F.lit(False)).alias("begins")) \
-        .withColumn("close", close).where("agreed or close").select("item", "row", "shift").distinct()
+        .withColumn("close", close).where("agreed or close").select("item", "length", "row", "shift").distinct()
 
 
 def matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -90,11 +91,16 @@ def matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
     document's words (from 1) that the match covers."""
     terms = stored(terms, "item-terms")
     found = stored(alignments(postings, terms), "alignments")
-    foretold = found.join(small(terms), "item").select(
-        "item", "name", "length", "row", "shift", "place", F.xxhash64("word").alias("term"), (F.col("shift") + F.col("place")).alias("at"))
-    candidates = small(stored(found.select("row").distinct(), "candidates"))
-    there = postings.select("term", "row", "at").join(candidates, "row", "left_semi")
-    placed = foretold.join(there, ["row", "at", "term"]).groupBy("row", "item", "name", "length", "shift") \
+    # alignments meet the postings by blocks of places, so only few narrow rows of theirs are shuffled, not one for every word
+    first, last = F.greatest("shift", F.lit(0)), F.col("shift") + F.col("length") - 1
+    reached = found.select("*", F.explode(F.sequence(F.floor(first / BLOCK), F.floor(last / BLOCK))).alias("block"))
+    there = postings.select("term", "row", "at", F.floor(F.col("at") / BLOCK).alias("block"))
+    candidates = stored(found.select("row").distinct(), "candidates")
+    if is_small(candidates):  # a larger table would cost the postings a shuffle of their own
+        there = there.join(F.broadcast(candidates), "row", "left_semi")
+    words = small(terms.select("item", "name", "place", F.xxhash64("word").alias("term")))
+    placed = reached.join(there, ["row", "block"]).withColumn("place", F.col("at") - F.col("shift")).where("place >= 0 and place < length") \
+        .join(words, ["item", "place", "term"]).groupBy("row", "item", "name", "length", "shift") \
         .agg(F.array_sort(F.collect_set("place")).alias("placed"))  # at most as long as the item
 
     size = F.least(F.col("length"), F.lit(WINDOW))

@@ -264,6 +264,36 @@ def test_large_join_sides_give_the_same_contamination(spark, monkeypatch):
     assert sorted(map(str, decontamination.contamination(docs, benchmark).collect())) == wanted
 
 
+def test_benchmark_items_at_any_place_of_a_document(spark):
+    item = [f"term{n}" for n in range(2 * decontamination.BLOCK + 9)]  # made up, longer than two blocks of places
+    texts = [["filler"] * before + item + ["filler"] for before in (0, 1, decontamination.BLOCK - 1, decontamination.BLOCK, 75)]
+    texts += [item[20:], item[-10:], item[-9:], ["filler"] * 70 + item[:10], [], item[5:40]]
+    rows = [(None if n == 1 else n, " ".join(words)) for n, words in enumerate(texts)] + [(0, " ".join(texts[0])), (99, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contamination(docs, spark.createDataFrame([(1, " ".join(item)), (2, None)], "item_id long, text string")).collect()
+    whole = len(item)
+    wanted = {0: whole, None: whole, 2: whole, 3: whole, 4: whole, 5: whole - 20, 6: 10, 7: 0, 8: 10, 9: 0, 10: 35, 99: 0}
+    assert sorted((str(row.doc_id), row.n_hit) for row in found) == sorted((str(n), hit) for n, hit in [*wanted.items(), (0, whole)])
+
+
+def test_words_of_benchmark_items_are_not_shuffled(spark, monkeypatch):
+    plans, write = {}, decontamination.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(decontamination, "stored", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans as for large tables
+    try:
+        decontamination.contamination(documents(spark, ODD), spark.createDataFrame([(1, PROSE[:200])], "item_id long, text string"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # alignments and postings meet first; the words of the items join above that shuffle
+    assert 0 < plans["placed"].index("BroadcastHashJoin [item") < plans["placed"].index("SortMergeJoin [row")
+
+
 def similar_rows():
     rng = random.Random(9)
     base = [f"w{rng.randint(0, 10_000)}" for _ in range(200)]
