@@ -99,7 +99,8 @@ def matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
     if is_small(candidates):  # a larger table would cost the postings a shuffle of their own
         there = there.join(F.broadcast(candidates), "row", "left_semi")
     words = small(terms.select("item", "name", "place", F.xxhash64("word").alias("term")))
-    placed = reached.join(there, ["row", "block"]).withColumn("place", F.col("at") - F.col("shift")).where("place >= 0 and place < length") \
+    # alignments grow with the documents, but their files are so compact that Spark would take them for a small table to broadcast
+    placed = reached.hint("merge").join(there, ["row", "block"]).withColumn("place", F.col("at") - F.col("shift")).where("place >= 0 and place < length") \
         .join(words, ["item", "place", "term"]).groupBy("row", "item", "name", "length", "shift") \
         .agg(F.array_sort(F.collect_set("place")).alias("placed"))  # at most as long as the item
 

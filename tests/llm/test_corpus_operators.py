@@ -284,12 +284,8 @@ def test_words_of_benchmark_items_are_not_shuffled(spark, monkeypatch):
         return write(df, name)
 
     monkeypatch.setattr(decontamination, "stored", noted)
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans as for large tables
-    try:
-        decontamination.contamination(documents(spark, ODD), spark.createDataFrame([(1, PROSE[:200])], "item_id long, text string"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    decontamination.contamination(documents(spark, ODD), spark.createDataFrame([(1, PROSE[:200])], "item_id long, text string"))
+    # neither alignments nor postings are broadcast, as both grow with the documents
     # alignments and postings meet first; the words of the items join above that shuffle
     assert 0 < plans["placed"].index("BroadcastHashJoin [item") < plans["placed"].index("SortMergeJoin [row")
 
